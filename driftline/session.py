@@ -25,17 +25,16 @@ def local_session(app_name: str = "driftline", cores: int = 8, shuffle_partition
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory; jobs that
-    must write (archives, appends, stream checkpoints) place their output below it.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory, else a folder
+    below the warehouse location; jobs that must write (archives, appends, stream
+    checkpoints) place their output below it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        # The warehouse location is the session's configured home for managed tables.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_driftline_work"
     return root.rstrip("/")
 
 
