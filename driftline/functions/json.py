@@ -34,5 +34,15 @@ def is_integral(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    """True when the whole text parses as JSON and is an object (not an array or scalar)."""
+    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+
+
+def parsed_object(text: Column) -> Column:
+    """The text as a VARIANT when it is a JSON object, else null."""
+    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+
+
+def path_text(v: Column, path: str) -> Column:
+    """The value at ``path`` of a VARIANT as text (numbers keep their JSON spelling)."""
+    return F.try_variant_get(v, path, "string")
