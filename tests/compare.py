@@ -30,6 +30,8 @@ def norm(v, digits: int = 6):
         return v.isoformat()
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v else "nan"
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
