@@ -18,11 +18,29 @@ def strip_all_whitespace(text: Column) -> Column:
 
 
 def whole_word_pattern(term: str) -> str:
-    """A case-insensitive Java regex matching ``term`` with no letter, digit or underscore on
-    either side (Unicode aware)."""
+    """A Java regex matching ``term`` with no Unicode letter, digit or underscore on either
+    side; callers fold case on both sides first."""
     quoted = "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-    return r"(?iu)(?<![\p{L}\p{N}_])" + quoted + r"(?![\p{L}\p{N}_])"
+    return r"(?u)(?<![\p{L}\p{Nd}_])" + quoted + r"(?![\p{L}\p{Nd}_])"
 
 
 def contains_any(text: Column, needles: Sequence[str]) -> list[Column]:
     return [text.contains(F.lit(n)) for n in needles]
+
+
+def nfc(text: Column) -> Column:
+    """Unicode NFC normalization of the text."""
+    from pyspark.sql import SparkSession
+
+    from driftline.functions.normalize import nfc_udf
+    from driftline.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
+    return nfc_udf(text)
+
+
+def fold(text: Column) -> Column:
+    """Case-insensitive comparison form: NFC normalized, then Unicode lower case."""
+    return F.lower(nfc(text))

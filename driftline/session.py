@@ -41,3 +41,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared work folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, stateful stream functions)
+    by adding it to the session as a zipped Python file, once per session."""
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.driftline.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = new_work_dir(spark, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "driftline.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.driftline.shipped", "true")
