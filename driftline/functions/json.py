@@ -24,6 +24,20 @@ def member_ci(members: Column, name: str) -> Column:
     return F.try_element_at(F.map_values(matched), F.lit(1))
 
 
+def members_ci(members: Column, names: list[str]) -> Column:
+    """A struct of the named members of a decoded object, names matched case-insensitively.
+
+    The usual spellings (as given, upper case, lower case) are plain map lookups; only when
+    none of them is present does the slower scan over all entries run, so the common path
+    stays as cheap as a fixed-schema parse.
+    """
+    fields = []
+    for n in names:
+        spellings = list(dict.fromkeys([n, n.upper(), n.lower()]))
+        fields.append(F.coalesce(*[members[s] for s in spellings], member_ci(members, n)).alias(n.lower()))
+    return F.when(members.isNotNull(), F.struct(*fields))
+
+
 def integral(text: Column) -> Column:
     """The text as bigint when it is an optionally signed run of digits, else null."""
     return F.when(text.rlike(INTEGRAL_PATTERN), text.try_cast("bigint"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.json import integral, member_ci, object_members
+from driftline.functions.json import integral, members_ci, object_members
 from driftline.functions.time import millis_to_timestamp
 
 TOPIC_A = "vehicle_tracking_sysA"
@@ -27,6 +27,9 @@ FEED_B_FIELDS = ["system", "timestamp", "vehicleId", "driverId", "routeId", "eve
 
 POSITION = ["topic", "partition", "offset", "line"]
 
+# Members of a feed-A object, matched case-insensitively.
+FEED_A_MEMBERS = ["timestamp", "truckId", "driverId", "routeId", "eventType", "latitude", "longitude", "correlationId"]
+
 REFINED_COLUMNS = [
     "topic", "partition", "offset", "line", "rowkey", "source", "event_time", "vehicle_id",
     "driver_id", "route_id", "event_type", "latitude", "longitude", "correlation_id",
@@ -38,9 +41,21 @@ REJECT_COLUMNS = ["topic", "partition", "offset", "line", "raw_text", "reason"]
 LOG_ORDER = ["timestamp", "topic", "partition", "offset", "line"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies: records equal in topic, partition and offset are one."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+
+
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop redelivered copies: records equal in topic, partition and offset are one.
+
+    Redeliveries are exact copies, so the position is grouped and every other column taken
+    with ``max`` (any copy's value). This is a hash aggregation with a map-side partial step,
+    and because the payload is an aggregate output, decoding filters stay after the shuffle,
+    in parallel tasks, instead of being pushed into the scan.
+    """
+    position = ["topic", "partition", "offset"]
+    columns = columns or [c for c in RECORD_COLUMNS if c in records.columns]
+    rest = [c for c in columns if c not in position]
+    return records.groupBy(*position).agg(*[F.max(c).alias(c) for c in rest])
 
 
 def split_chunk_lines(value: Column) -> Column:
@@ -94,18 +109,17 @@ def decode_feed_a(records: DataFrame) -> DataFrame:
     """Feed A: one JSON object per record, members matched case-insensitively."""
     rows = records.where(F.col("topic") == TOPIC_A).select(
         "topic", "partition", "offset", "timestamp", F.lit(1).alias("line"), F.col("value").alias("raw_text")
-    ).withColumn("_m", object_members(F.col("raw_text")))
+    ).withColumn("_m", members_ci(object_members(F.col("raw_text")), FEED_A_MEMBERS))
     m = F.col("_m")
-    ts, vehicle = member_ci(m, "timestamp"), member_ci(m, "truckId")
+    ts, vehicle = m["timestamp"], m["truckid"]
     reason = (
         F.when(m.isNull(), F.lit("malformed"))
         .when(integral(ts).isNull(), F.lit("timestamp"))
         .when(integral(vehicle).isNull(), F.lit("vehicle"))
     )
     return _decoded_frame(
-        rows, SOURCE_A, ts, vehicle, member_ci(m, "driverId"), member_ci(m, "routeId"),
-        member_ci(m, "eventType"), member_ci(m, "latitude").try_cast("double"),
-        member_ci(m, "longitude").try_cast("double"), member_ci(m, "correlationId"), reason,
+        rows, SOURCE_A, ts, vehicle, m["driverid"], m["routeid"], m["eventtype"],
+        m["latitude"].try_cast("double"), m["longitude"].try_cast("double"), m["correlationid"], reason,
     )
 
 
