@@ -33,8 +33,28 @@ def outer_ring(wkt: Column) -> Column:
     return F.when(valid, closed)
 
 
-def inside_ring(lon: Column, lat: Column, ring: Column) -> Column:
-    """Even-odd rule: True when the point crosses an odd number of ring edges to its right."""
+def ring_bounds(ring: Column) -> Column:
+    """The ring's bounding box as ``struct(min_lon, max_lon, min_lat, max_lat)``."""
+    lons = F.transform(ring, lambda v: v["lon"])
+    lats = F.transform(ring, lambda v: v["lat"])
+    return F.struct(F.array_min(lons).alias("min_lon"), F.array_max(lons).alias("max_lon"),
+                    F.array_min(lats).alias("min_lat"), F.array_max(lats).alias("max_lat"))
+
+
+def inside_ring(lon: Column, lat: Column, ring: Column, bounds: Column | None = None) -> Column:
+    """Even-odd rule: True when the point crosses an odd number of ring edges to its right.
+
+    With ``bounds`` (see :func:`ring_bounds`, computed once per polygon) points outside the
+    bounding box are answered without walking the ring.
+    """
+    walk = _walk(lon, lat, ring)
+    if bounds is None:
+        return walk
+    in_box = (lon >= bounds["min_lon"]) & (lon <= bounds["max_lon"]) & (lat >= bounds["min_lat"]) & (lat <= bounds["max_lat"])
+    return F.when(in_box, walk).otherwise(F.lit(False))
+
+
+def _walk(lon: Column, lat: Column, ring: Column) -> Column:
     n = F.size(ring)
 
     def step(acc: Column, i: Column) -> Column:

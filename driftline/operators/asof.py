@@ -19,7 +19,7 @@ from driftline.operators.sequence import fill_forward_in_key
 
 def asof_join(events: DataFrame, versions: DataFrame, event_key: str, version_key: str, event_time: str,
               version_time: str, version_columns: Sequence[str], event_tiebreak: Sequence[str],
-              bucket_seconds: int = 3600) -> DataFrame:
+              bucket_seconds: int = 3600, materialize_input: bool = False) -> DataFrame:
     """Left as-of join of ``events`` with ``versions`` on ``event_key = version_key`` and the
     greatest ``version_time <= event_time``. Returns every event column plus ``version_columns``
     (null when no version applies or the event key is null)."""
@@ -37,6 +37,10 @@ def asof_join(events: DataFrame, versions: DataFrame, event_key: str, version_ke
         F.lit(None).cast(ver.schema["_v"].dataType).alias("_v"),
     )
     seq = ver.unionByName(ev)
+    if materialize_input:
+        from driftline.operators.materialize import materialize
+
+        seq = materialize(seq, "asof_sequence")
     bucket = F.floor(F.unix_seconds(F.col(t)) / F.lit(bucket_seconds))
     filled = fill_forward_in_key(seq, [k], [t, "_kind", *event_tiebreak], "_v", "_cur", bucket=bucket)
     matched = filled.where(F.col("_kind") == 1).select(*ev_cols, *[F.col("_cur")[c].alias(c) for c in version_columns])

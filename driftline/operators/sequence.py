@@ -43,7 +43,8 @@ def with_key_position(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local = b.withColumn("_local_rn", F.row_number().over(w)).withColumn(
         "_bcount", F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET))
     )
-    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # Summaries are taken from the windowed rows, so they reuse its single shuffle.
+    counts = local.groupBy(*keys, BUCKET).agg(F.max("_bcount").alias("_n"))
     offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias("_offset"))
     return local.join(offsets, on=[*keys, BUCKET]).withColumn("_rn", F.col("_offset") + F.col("_local_rn")).drop("_offset")
 
@@ -83,8 +84,10 @@ def running_sum_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     (null while every value so far is null)."""
     b = _bucketed(df, bucket)
     upto = _local(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local_sum", F.sum(F.col(column)).over(upto))
-    totals = b.groupBy(*keys, BUCKET).agg(F.sum(F.col(column)).alias("_bsum"))
+    local = b.withColumn("_local_sum", F.sum(F.col(column)).over(upto)).withColumn(
+        "_btotal", F.sum(F.col(column)).over(Window.partitionBy(*keys, BUCKET))
+    )
+    totals = local.groupBy(*keys, BUCKET).agg(F.max("_btotal").alias("_bsum"))
     carry = totals.select(*keys, BUCKET, F.sum("_bsum").over(_before(keys)).alias("_carry"))
     joined = local.join(carry, on=[*keys, BUCKET], how="left")
     total = F.when(
@@ -98,11 +101,11 @@ def fill_forward_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     """Add ``alias``: the last non-null value of ``column`` in the key up to and including this row."""
     b = _bucketed(df, bucket)
     upto = _local(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local_last", F.last(F.col(column), ignorenulls=True).over(upto))
-    order_s = F.struct(*[F.col(c) for c in order])
-    lasts = b.groupBy(*keys, BUCKET).agg(
-        F.max_by(F.col(column), F.when(F.col(column).isNotNull(), order_s)).alias("_blast")
+    whole = _local(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = b.withColumn("_local_last", F.last(F.col(column), ignorenulls=True).over(upto)).withColumn(
+        "_bucket_last", F.last(F.col(column), ignorenulls=True).over(whole)
     )
+    lasts = local.groupBy(*keys, BUCKET).agg(F.first("_bucket_last", ignorenulls=True).alias("_blast"))
     carry = lasts.select(*keys, BUCKET, F.last("_blast", ignorenulls=True).over(_before(keys)).alias("_carry"))
     joined = local.join(carry, on=[*keys, BUCKET], how="left")
     return joined.select(*df.columns, F.coalesce(F.col("_local_last"), F.col("_carry")).alias(alias))

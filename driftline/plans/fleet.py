@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import telemetry as tm
+from driftline.operators.materialize import materialize
 from driftline.operators.sequence import lag_in_key
 from driftline.operators.tables import latest_row_by_key, latest_values_by_key
 from driftline.operators.windows import in_recent_range, window_counts, with_bound_columns
@@ -137,7 +138,7 @@ def fleet_kv_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_vehicle_lag(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """Each position with the same vehicle's coordinates ``n`` records earlier in log order."""
-    rows = refined(spark, root, with_log_time=True)
+    rows = materialize(refined(spark, root, with_log_time=True), "refined_positions")
     lagged = lag_in_key(rows, ["vehicle_id"], tm.LOG_ORDER, ["latitude", "longitude"], n, bucket=log_bucket())
     return lagged.select(*POS, "vehicle_id", "lag_latitude", "lag_longitude")
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.geo import inside_ring, outer_ring
+from driftline.functions.geo import inside_ring, outer_ring, ring_bounds
 from driftline.operators import telemetry as tm
+from driftline.operators.materialize import materialize
 from driftline.operators.sequence import lag_in_key
 from driftline.operators.tables import apply_changes, latest_row_by_key
 from driftline.plans import fleet
@@ -49,7 +50,8 @@ def first_valid_fence(polygons: DataFrame) -> DataFrame:
     parsed = F.transform("targets", lambda t: F.struct(t["shipment_id"].alias("shipment_id"), outer_ring(t["target_wkt"]).alias("ring")))
     first = F.try_element_at(F.filter(parsed, lambda t: t["ring"].isNotNull()), F.lit(1))
     return polygons.select("vehicle_id", first.alias("_f")).where(F.col("_f").isNotNull()).select(
-        "vehicle_id", F.col("_f.shipment_id").alias("shipment_id"), F.col("_f.ring").alias("ring")
+        "vehicle_id", F.col("_f.shipment_id").alias("shipment_id"), F.col("_f.ring").alias("ring"),
+        ring_bounds(F.col("_f.ring")).alias("bounds"),
     )
 
 
@@ -61,8 +63,8 @@ def fence_status(positions: DataFrame, fences: DataFrame) -> DataFrame:
     """
     located = positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     joined = located.join(fences, "vehicle_id")
-    inside = inside_ring(F.col("longitude"), F.col("latitude"), F.col("ring"))
-    return joined.withColumn("status", F.when(inside, F.lit("INSIDE")).otherwise(F.lit("OUTSIDE"))).drop("ring")
+    inside = inside_ring(F.col("longitude"), F.col("latitude"), F.col("ring"), F.col("bounds"))
+    return joined.withColumn("status", F.when(inside, F.lit("INSIDE")).otherwise(F.lit("OUTSIDE"))).drop("ring", "bounds")
 
 
 def status_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def transitions(statuses: DataFrame) -> DataFrame:
 
 def geofence_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive geofence statuses of each vehicle turned into ENTERING and LEAVING events."""
-    return transitions(status_rows(spark, root)).select(*TRANSITION_COLUMNS)
+    return transitions(materialize(status_rows(spark, root), "fence_status")).select(*TRANSITION_COLUMNS)
 
 
 def geofence_arrival_tiles(spark: SparkSession, root: str) -> DataFrame:
@@ -99,5 +101,5 @@ def geofence_arrival_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_last_fence_status(spark: SparkSession, root: str) -> DataFrame:
     """The last geofence transition of each vehicle in log order."""
-    rows = transitions(status_rows(spark, root))
+    rows = transitions(materialize(status_rows(spark, root), "fence_status"))
     return latest_row_by_key(rows, ["vehicle_id"], tm.LOG_ORDER, ["status", "event_time", "shipment_id"])
