@@ -69,13 +69,17 @@ def fleet_unsafe_events(spark: SparkSession, root: str) -> DataFrame:
     return unsafe_events(spark, root).select(*UNSAFE_OUT)
 
 
-def unsafe_counts_hourly(unsafe: DataFrame) -> DataFrame:
-    counts = window_counts(unsafe, "event_time", "60 minutes", ["event_type"], count_name="nof")
+def unsafe_counts_columns(counts: DataFrame) -> DataFrame:
+    """Window counts with their bounds as epoch millis and as CET text."""
     return with_bound_columns(counts, "CET").select(
         "window_start", "window_end", "winstart", "winend", "wsf", "wef", "event_type", "nof"
     )
 
 
+def unsafe_counts_hourly(unsafe: DataFrame) -> DataFrame:
+    return unsafe_counts_columns(window_counts(unsafe, "event_time", "60 minutes", ["event_type"], count_name="nof"))
+
+
 def fleet_unsafe_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Unsafe events per type per tumbling UTC hour, bounds as epoch millis and CET text."""
     return unsafe_counts_hourly(unsafe_events(spark, root))
