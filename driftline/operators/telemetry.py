@@ -48,20 +48,25 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     """Drop redelivered copies: records equal in topic, partition and offset are one.
 
     Redeliveries are exact copies, so the position is grouped and every other column taken
-    with ``max`` (any copy's value). This is a hash aggregation with a map-side partial step,
-    and because the payload is an aggregate output, decoding filters stay after the shuffle,
-    in parallel tasks, instead of being pushed into the scan.
+    with ``max`` (any copy's value). Copies are rare, so a map-side partial aggregation would
+    hold nearly every payload in a hash map without shrinking the shuffle; the records are
+    hash-partitioned on the position instead and aggregated once after the exchange. The
+    payload is an aggregate output, so decoding filters stay after the shuffle as well.
     """
     position = ["topic", "partition", "offset"]
     columns = columns or [c for c in RECORD_COLUMNS if c in records.columns]
     rest = [c for c in columns if c not in position]
-    return records.groupBy(*position).agg(*[F.max(c).alias(c) for c in rest])
+    spread = records.select(*position, *rest).repartition(*[F.col(c) for c in position])
+    return spread.groupBy(*position).agg(*[F.max(c).alias(c) for c in rest])
 
 
 def split_chunk_lines(value: Column) -> Column:
-    """Lines of a multi-line chunk: split on LF, drop one trailing CR, drop empty lines."""
-    pieces = F.transform(F.split(value, "\n"), lambda p: F.regexp_replace(p, "\r\\z", ""))
-    return F.filter(pieces, lambda p: p != F.lit(""))
+    """Lines of a multi-line chunk: split on LF, drop one trailing CR, drop empty lines.
+
+    The CR right before each LF (or the end) is removed by one regex over the chunk, so no
+    per-line lambda runs.
+    """
+    return F.array_remove(F.split(F.regexp_replace(value, r"\r(?=\n|\z)", ""), "\n", -1), "")
 
 
 def explode_lines(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -148,13 +153,24 @@ def decode_feeds(records: DataFrame) -> DataFrame:
     return decode_feed_a(live).unionByName(decode_feed_b(live))
 
 
+def _keep_where(decoded: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows satisfying ``cond``, as an inline of a zero-or-one element array.
+
+    A plain ``where`` on a decoded column would be pushed below the decoding projection and
+    evaluate the decode twice; a generator is a boundary the optimizer keeps, so each row
+    is decoded once.
+    """
+    kept = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols]))).otherwise(F.array())
+    return decoded.select(F.inline(kept))
+
+
 def refined_rows(decoded: DataFrame, with_log_time: bool = False) -> DataFrame:
     cols = REFINED_COLUMNS + (["timestamp"] if with_log_time else [])
-    return decoded.where(F.col("reason").isNull()).select(*cols)
+    return _keep_where(decoded, F.col("reason").isNull(), cols)
 
 
 def rejected_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _keep_where(decoded, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
 UNSAFE_COLUMNS = [
