@@ -22,13 +22,13 @@ def tpch_q3_revenue(spark: SparkSession, root: str, segment: str = "BUILDING", l
     Filters reach the three scans; Catalyst orders the joins and plans the top-k as a
     TakeOrderedAndProject, so only ``limit`` rows per task are kept before the final merge.
     """
-    at = F.lit(Q3_DATE).cast("timestamp_ntz").cast("timestamp")
+    # Order and ship dates are wall-clock values; compare them as such, in any session zone.
+    at = F.lit(Q3_DATE.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     customer = read_table(spark, root, "customer").where(F.col("c_mktsegment") == F.lit(segment)).select("c_custkey")
-    orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey", _ts("o_orderdate").alias("o_orderdate"),
-                                                      "o_orderpriority").where(F.col("o_orderdate") < at)
-    lineitem = read_table(spark, root, "lineitem").select(
-        "l_orderkey", "l_extendedprice", "l_discount", _ts("l_shipdate").alias("l_shipdate")
-    ).where(F.col("l_shipdate") > at)
+    orders = read_table(spark, root, "orders").where(F.col("o_orderdate").cast("timestamp_ntz") < at).select(
+        "o_orderkey", "o_custkey", _ts("o_orderdate").alias("o_orderdate"), "o_orderpriority")
+    lineitem = read_table(spark, root, "lineitem").where(F.col("l_shipdate").cast("timestamp_ntz") > at).select(
+        "l_orderkey", "l_extendedprice", "l_discount")
     joined = customer.join(orders, customer.c_custkey == orders.o_custkey).join(lineitem, F.col("l_orderkey") == F.col("o_orderkey"))
     revenue = joined.groupBy("l_orderkey", "o_orderdate", "o_orderpriority").agg(
         F.sum(F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))).alias("revenue")
