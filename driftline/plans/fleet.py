@@ -155,6 +155,9 @@ def fleet_recent_unsafe(spark: SparkSession, root: str, as_of: str | dt.datetime
     )
 
 
+# Standard CSV text: quotes doubled inside quoted values, spaces kept, null as an empty field.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 FORMAT_FIELDS = ["rowkey", "source", "timestamp", "vehicle_id", "driver_id", "route_id", "event_type",
                  "latitude", "longitude", "correlation_id"]
 
@@ -163,7 +166,7 @@ def format_conversion(rows: DataFrame) -> DataFrame:
     values = rows.select(*POS, *[F.col(c) for c in FORMAT_FIELDS if c != "timestamp"],
                          F.unix_millis("event_time").alias("timestamp"))
     record = F.struct(*[F.col(c) for c in FORMAT_FIELDS])
-    return values.select(*POS, F.to_json(record).alias("value_json"), F.to_csv(record).alias("value_csv"))
+    return values.select(*POS, F.to_json(record).alias("value_json"), F.to_csv(record, CSV_OPTIONS).alias("value_csv"))
 
 
 def tracking_format_conversion(spark: SparkSession, root: str) -> DataFrame:

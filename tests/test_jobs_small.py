@@ -144,3 +144,19 @@ def test_status_checks_are_strict(spark):
     ], "topic string, qos int, payload string").withColumn("received_at", F.current_timestamp())
     got = [r.reason for r in sensors.decode_status(msgs).orderBy("payload").collect()]
     assert sorted(got, key=str) == sorted([None, "enabled", "id", "timestamp", "timestamp", "malformed"], key=str)
+
+
+def test_csv_text_round_trips_awkward_values(spark):
+    import datetime as dt
+
+    rows = spark.createDataFrame([
+        ("t", 0, 1, 1, "5", "S", dt.datetime(2025, 10, 24, tzinfo=dt.timezone.utc), 5, None, 2, 'say "hi", ok', 1.25, None, " padded "),
+    ], "topic string, partition int, offset bigint, line int, rowkey string, source string, event_time timestamp, "
+       "vehicle_id bigint, driver_id bigint, route_id bigint, event_type string, latitude double, longitude double, "
+       "correlation_id string")
+    out = fleet.format_conversion(rows).first()
+    fields = next(csv.reader(io.StringIO(out.value_csv)))
+    assert fields[4] == "" and fields[6] == 'say "hi", ok' and fields[9] == " padded "
+    assert json.loads(out.value_json) == {"rowkey": "5", "source": "S", "timestamp": 1761264000000, "vehicle_id": 5,
+                                          "route_id": 2, "event_type": 'say "hi", ok', "latitude": 1.25,
+                                          "correlation_id": " padded "}
