@@ -43,13 +43,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, stateful stream functions)
-    by adding it to the session as a zipped Python file, once per session."""
+    by adding it to the application as a zipped Python file, once per application."""
     import os
     import zipfile
 
-    if spark.conf.get("spark.driftline.shipped", "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     folder = new_work_dir(spark, "pyfiles")
@@ -62,4 +66,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
-    spark.conf.set("spark.driftline.shipped", "true")
+    _SHIPPED.add(app)
