@@ -55,10 +55,14 @@ def folder_values(path_col: Column, names: Sequence[str]) -> list[Column]:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append",
                       fmt: str = "parquet", sort_within: Sequence[Column | str] | None = None) -> None:
-    """Write a table partitioned by ``partition_by`` (``mode='append'`` adds to existing data)."""
+    """Write a table partitioned by ``partition_by`` (``mode='append'`` adds to existing data).
+
+    ``sort_within`` orders the rows inside each file; the partition columns lead the sort so
+    the writer's own partition ordering keeps it.
+    """
     out = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = out.sortWithinPartitions(*[F.col(c) for c in partition_by], *sort_within)
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -19,3 +19,15 @@ def text_fields(pairs: Sequence[tuple[str, Column]]) -> Column:
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Replace the stored snapshot: one row ``(store_key, fields)`` per key."""
     snapshot.write.mode("overwrite").parquet(path)
+
+
+def merge_snapshot(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply updates to stored hashes: fields in an update overwrite the stored ones, other
+    stored fields stay, and new store keys are added (as a hash-set command does)."""
+    s = stored.select("store_key", F.col("fields").alias("_old"))
+    u = updates.select("store_key", F.col("fields").alias("_new"))
+    joined = s.join(u, "store_key", "full_outer")
+    kept = F.map_filter(F.coalesce("_old", F.create_map().cast("map<string,string>")),
+                        lambda k, v: ~F.coalesce(F.array_contains(F.map_keys(F.col("_new")), k), F.lit(False)))
+    merged = F.map_concat(kept, F.coalesce("_new", F.create_map().cast("map<string,string>")))
+    return joined.select("store_key", merged.alias("fields"))
