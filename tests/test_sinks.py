@@ -34,8 +34,7 @@ def test_points_by_day_and_routed_outputs(spark):
                                 "measurement string, time timestamp")
     path = new_work_dir(spark, "test_points")
     sensors.write_points(pts, path)
-    assert sorted(os.listdir(path))[:2] == ["_SUCCESS", "day=2025-10-26"] or "day=2025-10-26" in os.listdir(path)
-    assert "day=2025-10-27" in os.listdir(path)
+    assert {"day=2025-10-26", "day=2025-10-27"} <= set(os.listdir(path))
     routed = new_work_dir(spark, "test_routes")
     write_routed(spark.createDataFrame([(1, "bot"), (2, "human"), (3, "bot")], "id int, route string"), routed, "route")
     assert spark.read.parquet(f"{routed}/route=bot").count() == 2
