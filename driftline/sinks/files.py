@@ -77,3 +77,16 @@ def write_routed(df: DataFrame, path: str, route_col: str, fmt: str = "parquet",
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to an existing table folder; nothing is deduplicated."""
     df.write.mode("append").format(fmt).save(path)
+
+
+def write_lookup_table(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
+    """Write a table for point lookups on ``key``: rows are range-partitioned and sorted on the
+    key, so each file and row group covers a narrow key range and a lookup's pushed-down
+    filter skips the others by their min/max statistics."""
+    parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    df.repartitionByRange(parts, F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+
+
+def lookup(spark, path: str, key: str, value) -> DataFrame:
+    """Pull query on a lookup table: the rows whose ``key`` equals ``value``."""
+    return spark.read.parquet(path).where(F.col(key) == F.lit(value))

@@ -53,3 +53,15 @@ def test_snapshot_merge_overwrites_fields_and_keeps_others(spark):
     updates = spark.createDataFrame([("k1", {"B": "3", "C": "4"}), ("k3", {"A": "5"})], "store_key string, fields map<string,string>")
     got = {r.store_key: r.fields for r in merge_snapshot(stored, updates).collect()}
     assert got == {"k1": {"A": "1", "B": "3", "C": "4"}, "k2": {"A": "9"}, "k3": {"A": "5"}}
+
+
+def test_lookup_table_serves_one_key(spark, sf001):
+    from driftline.plans import fleet
+    from driftline.sinks.files import lookup, write_lookup_table
+
+    path = new_work_dir(spark, "test_lookup")
+    shadow = fleet.fleet_vehicle_shadow(spark, sf001)
+    write_lookup_table(shadow, path, "vehicle_id", files=4)
+    one = lookup(spark, path, "vehicle_id", 11)
+    assert "PushedFilters: [IsNotNull(vehicle_id), EqualTo(vehicle_id,11)]" in one._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in one.collect()] == [tuple(r) for r in shadow.where("vehicle_id = 11").collect()]
