@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,22 +51,18 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, stateful stream functions)
-    by adding it to the application as a zipped Python file, once per application."""
-    import os
-    import zipfile
+    by adding it to the application as a zipped Python file, once per application.
 
+    The zip is built in a folder of the Spark driver's own; ``addPyFile`` sends it to the executors.
+    """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = new_work_dir(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "driftline.zip")
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="driftline-package-")) / "driftline.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(target)
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                z.write(f, f.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
