@@ -37,3 +37,11 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int = 5_000) -
                 rest = rest.iloc[last:]
     if rest is not None and len(rest):
         yield rest.reset_index(drop=True)
+
+
+def by_size(batches: Iterator[pd.DataFrame], chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+    """Cut batches into frames of about ``chars`` characters of ``text``, which bounds what a task derives from them at once."""
+    for b in batches:
+        part = b.text.str.len().cumsum() // chars
+        for _, rows in b.groupby(part.to_numpy()):
+            yield rows

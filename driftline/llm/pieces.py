@@ -26,7 +26,7 @@ from driftline.sources.tables import read_table
 
 SPACE = "▁"
 #: Ids of words met before, by vocabulary; each Python worker has its own and empties it when full.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 _words: dict[int, dict[str, tuple[int, ...]]] = {}
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from driftline.operators.materialize import materialize
 
 from .anchors import window_runs
-from .blocks import meeting_places, whole_groups
+from .blocks import by_size, meeting_places, whole_groups
 
 #: Distinct runs with one anchor that a task compares at once.
 RUNS_TOGETHER = 2_000
@@ -54,7 +54,7 @@ def repeated_windows(docs: DataFrame, units: Callable, cut: Callable, compare: C
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in by_size(batches):
             hashes, lengths = units(b.text)
             ids = b.doc_id.to_numpy()
             for anchor, span, text, first, windows in window_runs(hashes, lengths, window, block):

@@ -22,8 +22,8 @@ from .repeats import covered, repeated_windows
 
 def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the texts, and the words in each. Words are split at ASCII white space."""
-    words = [(t if isinstance(t, bytes) else t.encode()).split() for t in texts]
-    return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for ws in words for w in ws]), np.uint64), np.array([len(w) for w in words], np.int64)
+    hashes = [b"".join(map(xxhash.xxh64_digest, (t if isinstance(t, bytes) else t.encode()).split())) for t in texts]
+    return np.frombuffer(b"".join(hashes), np.uint64), np.array([len(h) // 8 for h in hashes], np.int64)
 
 
 def _cut(text: str):
