@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
+from .folds import held_out
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
 SCORED = "score double, passages array<struct<first_word:int,last_word:int,score:double>>"
@@ -128,11 +130,6 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     return scan(text)
 
 
-def held_out(doc_id: str, folds: int, fold: int) -> Column:
-    """Whether a document belongs to the fold that no model may learn from; false for a null id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def score_documents(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold.
 
