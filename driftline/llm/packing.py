@@ -7,7 +7,12 @@ bucket, documents fill batches up to a budget of padded tokens.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +20,6 @@ from driftline.operators.materialize import materialize
 from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
-from .pieces import piece_counts
 
 DOCS_PER_SHARD = 50_000
 
@@ -71,6 +75,20 @@ def pack(docs: DataFrame, buckets: int = 16, budget: int = 65_536) -> DataFrame:
     return numbered.select("doc_id", "n_tokens", "padded_length", batch.alias("batch"), (F.col("number") % capacity).alias("slot"))
 
 
+def piece_counts(text: Column, model: str | None = None) -> Column:
+    """Number of pieces that the tokenizer ``model`` gives a text; by default the one in the folder that TOKENIZER_DIR names."""
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        proto = f.read()
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        for texts in batches:
+            yield pd.Series([len(tokenizer.encode(t or "", num_threads=1)) for t in texts], dtype="int64")
+
+    return count(text)
+
+
 def pack_documents(docs: DataFrame, model: str | None = None, buckets: int = 16, budget: int = 65_536) -> DataFrame:
     """Batches for ``docs`` (doc_id, text), with lengths in pieces of the tokenizer ``model``."""
     ship_package(docs.sparkSession)

@@ -25,9 +25,13 @@ from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
 SPACE = "▁"
-#: Ids of words met before, by vocabulary; each Python worker has its own and empties it when full.
+#: By vocabulary: ids of words met before, and which pieces may follow each other. Each Python worker has its own and empties it when full.
 CACHED_WORDS = 300_000
-_words: dict[int, dict[str, tuple[int, ...]]] = {}
+_words: dict[int, tuple[dict[str, tuple[int, ...]], dict[int, bool]]] = {}
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 class Vocabulary:
@@ -35,21 +39,25 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, int], scores: list[float], byte_ids: list[int], unknown: int = 0, merges: bool = True):
         self.pieces, self.scores, self.byte_ids, self.unknown, self.merges = pieces, scores, byte_ids, unknown, merges
+        self.names = {i: p for p, i in pieces.items()}
         self.longest = max(map(len, pieces), default=1)
-        #: What a piece can start with: the id where it is a piece itself, else -1.
-        self.opens = dict.fromkeys((p[:n] for p in pieces for n in range(1, len(p))), -1) | pieces
         self.lowest = min(scores, default=0.0) - 10.0
+        #: Pieces letter by letter; a piece's id stands under the empty key where it ends.
+        self.tree: dict = {}
+        for p, i in pieces.items():
+            node = self.tree
+            for c in p:
+                node = node.setdefault(c, {})
+            node[""] = i
         # No piece goes on past a space or a line break that follows other text, so all paths meet there.
         inside = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         self.words = re.compile(r"(?s).+" if inside else rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
         self.key = hash((tuple(pieces.items()), tuple(scores), merges))
-        self.fits: dict[tuple[str, str], bool] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
         """Read a model file; by default the piece model in the folder that TOKENIZER_DIR names."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model = sentencepiece.SentencePieceProcessor(model_file=path or default_model())
         plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         found = [i for i in range(model.vocab_size()) if model.is_byte(i)]
         scores = [model.get_score(i) for i in range(model.vocab_size())]
@@ -66,82 +74,81 @@ class Vocabulary:
             i = -best[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def may_follow(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if key not in self.fits:
-            if len(self.fits) >= CACHED_WORDS:
-                self.fits.clear()
-            self.fits[key] = self.merged(before + piece) == [before, piece]
-        return self.fits[key]
-
-    def search(self, text: str) -> list[str]:
-        """The pieces of ``text`` on the best path; single characters where the vocabulary has none."""
-        done, start, last = [], 0, len(text)
-        size, total = {0: 0}, {0: 0.0}  # of the piece that ends at each open position, and its path's score
-        opens, fits, merges = self.opens, self.fits, self.merges
-        for at in range(last):
-            before = text[at - size[at] : at]
-            for end in range(at + 1, last + 1):
-                piece = text[at:end]
-                known = opens.get(piece)
-                if known is None and end > at + 1:
+    def _paths(self, text: str, before: int, fits: dict[int, bool]) -> tuple[list[int], list[int]]:
+        """For each end position: length and id of the last piece on the best path. A character without a piece has a negative id."""
+        n = len(text)
+        size, ids, total = [0] * (n + 1), [before] * (n + 1), [0.0] * (n + 1)
+        for at in range(n):
+            if at and not size[at]:
+                continue
+            last, node, end = ids[at], self.tree, at
+            while end < n:
+                node = node.get(text[end])
+                end += 1
+                piece = node.get("") if node else None
+                if piece is None and end == at + 1:
+                    piece = -1 - ord(text[at])
+                if piece is not None:
+                    if self.merges:
+                        if not size[end]:
+                            fit = last < 0 or piece < 0 or fits.get(last << 32 | piece)
+                            if fit is None:
+                                a, b = self.names[last], self.names[piece]
+                                fit = fits[last << 32 | piece] = self.merged(a + b) == [a, b]
+                            if fit:
+                                size[end], ids[end] = end - at, piece
+                    else:
+                        score = total[at] + (self.scores[piece] if piece >= 0 else self.lowest)
+                        if not size[end] or score > total[end]:
+                            size[end], ids[end], total[end] = end - at, piece, score
+                if not node:
                     break
-                if known == -1 and end > at + 1:
-                    continue
-                if merges:
-                    if end not in size:
-                        fit = fits.get((before, piece)) if at else True
-                        if fit or fit is None and self.may_follow(before, piece):
-                            size[end] = end - at
-                else:
-                    score = total[at] + (self.lowest if known in (None, -1) else self.scores[known])
-                    if end not in size or score > total[end]:
-                        size[end], total[end] = end - at, score
-            if at - start >= 4 * self.longest:
-                start = self._commit(text, size, total, start, at + 1, done)
-        self._commit(text, size, total, start, last, done)
+        return size, ids
+
+    def search(self, text: str, fits: dict[int, bool]) -> list[int]:
+        """Ids of ``text`` on the best path, looking at a few times the longest piece's length at once."""
+        done, start, before, window = [], 0, -1, 8 * self.longest
+        while start < len(text):
+            part = text[start : start + window]
+            size, ids = self._paths(part, before, fits)
+            ends = {len(part)} if start + window >= len(text) else {i for i in range(len(part) - self.longest + 1, len(part) + 1) if size[i]}
+            while len(ends) > 1:  # go back on the surviving paths until they meet
+                furthest = max(ends)
+                ends.remove(furthest)
+                ends.add(furthest - size[furthest])
+            at = settled = ends.pop()
+            if not settled:
+                window *= 2
+                continue
+            path = []
+            while at:
+                path.append(ids[at])
+                at -= size[at]
+            done.extend(reversed(path))
+            start, before, window = start + settled, done[-1], 8 * self.longest
         return done
 
-    def _commit(self, text, size, total, start, end, done) -> int:
-        """Move the pieces up to the boundary that all surviving paths share from ``size`` to ``done``."""
-        alive = {i for i in size if i >= end}
-        while len(alive) > 1:
-            furthest = max(alive)
-            alive.remove(furthest)
-            alive.add(furthest - size[furthest])
-        boundary = at = alive.pop()
-        path = []
-        while at > start:
-            path.append(text[at - size[at] : at])
-            at -= size[at]
-        done.extend(reversed(path))
-        for i in range(start, boundary if boundary < len(text) else start):
-            size.pop(i, None)
-            total.pop(i, None)
-        return boundary
-
-    def ids(self, piece: str) -> list[int]:
-        known = self.pieces.get(piece)
-        if known is not None:
-            return [known]
-        return [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]
-
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a text; none for a null or empty one."""
         if not text:
             return []
-        words, out = _words.setdefault(self.key, {}), []
+        (words, fits), out = _words.setdefault(self.key, ({}, {})), []
         for w in self.words.findall(SPACE + text.replace(" ", SPACE)):
             ids = words.get(w)
             if ids is None:
-                ids = tuple(i for p in self.search(w) for i in self.ids(p))
+                ids = tuple(i for p in self.search(w, fits) for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p))))
                 if len(w) <= 64:
                     if len(words) >= CACHED_WORDS:
                         words.clear()
                     words[w] = ids
+                if len(fits) >= 4 * CACHED_WORDS:
+                    fits.clear()
             out.extend(ids)
         return out
 
+    def _spelled(self, char: str) -> list[int]:
+        return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [self.unknown]
+
     def texts(self) -> list[bytes]:
         """What each id stands for."""
         out = [b""] * len(self.scores)
@@ -163,17 +170,6 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
     return encode(text)
 
 
-def piece_counts(text: Column, model: str | None = None) -> Column:
-    """Number of pieces of a text column."""
-    vocabulary = Vocabulary.load(model)
-
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(vocabulary.encode(t)) for t in texts], dtype="int64")
-
-    return count(text)
-
-
 def text_of(ids: Column, model: str | None = None) -> Column:
     """Text of an array of piece ids. It equals the encoded text, but for U+2581, which comes back as a space."""
     known = Vocabulary.load(model).texts()
