@@ -32,6 +32,8 @@ BLOCK = 1_024
 ROWS_PER_TASK = 20_000
 #: What a comparison costs beside a row that is shuffled.
 PAIR_COST = 0.005
+#: What planning one more probed value costs, in the same measure.
+PROBE_COST = 1_000
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -98,7 +100,7 @@ def plan_search(sample: np.ndarray, total: int, max_distance: int) -> Search:
             width, options = mask.bit_count(), {}
             for used, (cost, chosen) in cheapest.items():
                 for d in range(-1, max_distance + 1 - used):
-                    own = total * sum(comb(width, i) for i in range(d + 1)) + PAIR_COST * near[d] * total**2 if d >= 0 else 0
+                    own = (total + PROBE_COST) * sum(comb(width, i) for i in range(d + 1)) + PAIR_COST * near[d] * total**2 if d >= 0 else 0
                     options[used + d + 1] = min(options.get(used + d + 1, (float("inf"),)), (cost + own, (*chosen, d)))
             cheapest = options
         cost, distances = cheapest[max_distance + 1]
