@@ -167,7 +167,7 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series([np.array(vocabulary.encode(t), np.int32) for t in texts], dtype=object)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # else Spark encodes again for every use of the ids
 
 
 def text_of(ids: Column, model: str | None = None) -> Column:
