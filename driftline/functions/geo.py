@@ -17,7 +17,7 @@ def outer_ring(wkt: Column) -> Column:
     """The outer ring of a ``POLYGON`` (any letter case or spacing) as vertices, closed, or
     null unless every vertex is a 'lon lat' pair and at least three are distinct."""
     body = F.regexp_extract(wkt, OUTER_RING, 1)
-    pairs = F.transform(F.split(F.trim(body), r"\s*,\s*"), lambda p: F.split(F.trim(p), r"\s+"))
+    pairs = F.transform(F.split(F.regexp_replace(body, r"^\s+|\s+$", ""), r"\s*,\s*"), lambda p: F.split(p, r"\s+"))
     verts = F.transform(
         pairs,
         lambda p: F.struct(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 # quotes, numbers and nested values keep their JSON text, JSON null becomes null.
 TEXT_MAP = "map<string,string>"
 
-INTEGRAL_PATTERN = r"^[+-]?[0-9]+$"
+INTEGRAL_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def numeric(text: Column) -> Column:
+    """Text written as a decimal number, as a double; null for anything else, such as ``NaN`` or ``12d``."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def object_members(text: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.functions.json import integral, members_ci, object_members
+from driftline.functions.json import integral, members_ci, numeric, object_members
 from driftline.functions.time import millis_to_timestamp
 
 TOPIC_A = "vehicle_tracking_sysA"
@@ -83,8 +83,8 @@ def _empty_to_null(c: Column) -> Column:
 
 def _coordinates_b(lat_long: Column) -> tuple[Column, Column]:
     parts = F.split(lat_long, ":")
-    lat = F.try_element_at(parts, F.lit(1)).try_cast("double")
-    lon = F.try_element_at(parts, F.lit(2)).try_cast("double")
+    lat = numeric(F.try_element_at(parts, F.lit(1)))
+    lon = numeric(F.try_element_at(parts, F.lit(2)))
     ok = (F.size(parts) == 2) & lat.isNotNull() & lon.isNotNull()
     return F.when(ok, lat), F.when(ok, lon)
 

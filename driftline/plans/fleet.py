@@ -199,7 +199,7 @@ def logfile_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = tm.explode_lines(records, ["topic", "partition", "offset"])
     third = F.try_element_at(F.split(F.col("raw_text"), ",", -1), F.lit(3))
     return lines.select(*POS, third.alias("key"), F.col("raw_text").alias("line_text")).where(
-        F.col("key").rlike("^[0-9]+$")
+        F.col("key").rlike(r"^[0-9]+\z")
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +57,10 @@ def read_database_table(spark: SparkSession, url: str, table: str, partition_col
 def _stored_bound(spark: SparkSession, state_path: str):
     try:
         rows = spark.read.json(state_path).orderBy(F.col("run").desc()).limit(1).collect()
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the first run
     return rows[0]["high"] if rows else None
 
 
