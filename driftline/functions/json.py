@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # quotes, numbers and nested values keep their JSON text, JSON null becomes null.
 TEXT_MAP = "map<string,string>"
 
+# Put behind a text to tell that it was read to its end.
+END_MARKER = "end of text"
+
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
@@ -18,9 +21,19 @@ def numeric(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
+def _only_value(parts: Column, marker: Column) -> Column:
+    """The first of exactly two ``parts``, if the second holds the marker put after the text."""
+    return F.try_element_at(parts, F.when((F.size(parts) == 2) & marker, F.lit(1)))
+
+
 def object_members(text: Column) -> Column:
-    """Decode a JSON object into ``map<string,string>``; null when it is not an object."""
-    return F.from_json(text, TEXT_MAP)
+    """Decode a JSON object into ``map<string,string>``; null when it is not an object.
+
+    The parser stops after the first value, so the text is read inside an array with a marker
+    behind it: anything that follows the object makes the array invalid or longer.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":""}}]')), f"array<{TEXT_MAP}>")
+    return _only_value(parts, F.get(parts, F.lit(1))[END_MARKER].isNotNull())
 
 
 def member_ci(members: Column, name: str) -> Column:
@@ -53,14 +66,12 @@ def is_integral(text: Column) -> Column:
     return integral(text).isNotNull()
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text parses as JSON and is an object (not an array or scalar)."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
-
-
 def parsed_object(text: Column) -> Column:
-    """The text as a VARIANT when it is a JSON object, else null."""
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    """The text as a VARIANT when the whole of it is one JSON object, else null."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    parts = F.try_variant_get(wrapped, "$", "array<variant>")
+    marked = F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == F.lit(END_MARKER)
+    return F.when(text.rlike(r"^\s*\{"), _only_value(parts, marked))
 
 
 def path_text(v: Column, path: str) -> Column:

@@ -124,7 +124,7 @@ def decode_feed_a(records: DataFrame) -> DataFrame:
     )
     return _decoded_frame(
         rows, SOURCE_A, ts, vehicle, m["driverid"], m["routeid"], m["eventtype"],
-        m["latitude"].try_cast("double"), m["longitude"].try_cast("double"), m["correlationid"], reason,
+        numeric(m["latitude"]), numeric(m["longitude"]), m["correlationid"], reason,
     )
 
 
@@ -147,8 +147,12 @@ def decode_feed_b(records: DataFrame) -> DataFrame:
 
 
 def decode_feeds(records: DataFrame) -> DataFrame:
-    """Decode both feeds of distinct, non-null records: refined columns plus ``raw_text``,
-    ``reason`` (null when accepted) and the record ``timestamp`` for log order."""
+    """Decode both feeds of non-null records: refined columns plus ``raw_text``, ``reason``
+    (null when accepted) and the record ``timestamp`` for log order.
+
+    Redelivered records give equal lines. A batch job drops these with ``distinct`` on the
+    rows and columns it keeps, so raw payloads are never shuffled.
+    """
     live = records.where(F.col("value").isNotNull())
     return decode_feed_a(live).unionByName(decode_feed_b(live))
 
@@ -169,6 +173,11 @@ def refined_rows(decoded: DataFrame, with_log_time: bool = False) -> DataFrame:
     return _keep_where(decoded, F.col("reason").isNull(), cols)
 
 
+def unsafe_rows(decoded: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the accepted lines that report unsafe driving."""
+    return _keep_where(decoded, F.col("reason").isNull() & is_unsafe(F.col("event_type")), columns)
+
+
 def rejected_rows(decoded: DataFrame) -> DataFrame:
     return _keep_where(decoded, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
@@ -179,6 +188,11 @@ UNSAFE_COLUMNS = [
 ]
 
 
+def is_unsafe(event_type: Column) -> Column:
+    """A known event type other than exactly 'Normal'."""
+    return event_type.isNotNull() & (event_type != F.lit("Normal"))
+
+
 def unsafe_only(refined: DataFrame) -> DataFrame:
-    """Unsafe-driving events: a known event type other than exactly 'Normal'."""
-    return refined.where(F.col("event_type").isNotNull() & (F.col("event_type") != F.lit("Normal")))
+    """Unsafe-driving events of refined rows."""
+    return refined.where(is_unsafe(F.col("event_type")))

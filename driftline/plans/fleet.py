@@ -1,7 +1,7 @@
 """Fleet telemetry jobs: normalize both feeds, flag unsafe driving, shadow, window and archive.
 
 Every job reads the raw ``tracking_records`` log below ``root`` and builds on
-:func:`refined`, so one logical plan covers dedup, decode and the job's own work.
+:func:`refined`, so one logical plan covers decode, dedup and the job's own work.
 Log order means record time, then topic, partition, offset and line; operators that
 follow a vehicle in log order split each vehicle by the hour of record time, so a vehicle
 sending a large share of the records does not land in a single task.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.operators import telemetry as tm
@@ -42,12 +42,13 @@ def _instant(value: str | dt.datetime) -> dt.datetime:
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
-    """All distinct, non-null telemetry lines, decoded, with their reject reason."""
-    return tm.decode_feeds(tm.distinct_records(read_table(spark, root, "tracking_records")))
+    """All telemetry lines, decoded, with their reject reason; a redelivered record's lines come again."""
+    return tm.decode_feeds(read_table(spark, root, "tracking_records"))
 
 
 def refined(spark: SparkSession, root: str, with_log_time: bool = False) -> DataFrame:
-    return tm.refined_rows(decoded(spark, root), with_log_time)
+    """The accepted lines, each once."""
+    return tm.refined_rows(decoded(spark, root), with_log_time).distinct()
 
 
 def fleet_normalize_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -57,16 +58,19 @@ def fleet_normalize_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def tracking_error_report(spark: SparkSession, root: str) -> DataFrame:
     """Every telemetry line or object that failed to decode, with its position, raw text and cause."""
-    return tm.rejected_rows(decoded(spark, root))
+    return tm.rejected_rows(decoded(spark, root)).distinct()
 
 
-def unsafe_events(spark: SparkSession, root: str) -> DataFrame:
-    return tm.unsafe_only(refined(spark, root))
+def unsafe_events(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Each unsafe event once: its position in the log and ``columns`` (all by default). The filter
+    runs before copies are dropped, so only unsafe events are shuffled."""
+    columns = [*POS, *columns] if columns is not None else UNSAFE_OUT
+    return tm.unsafe_rows(decoded(spark, root), columns).distinct()
 
 
 def fleet_unsafe_events(spark: SparkSession, root: str) -> DataFrame:
     """Unsafe-driving events of the refined stream (event type known and not 'Normal')."""
-    return unsafe_events(spark, root).select(*UNSAFE_OUT)
+    return unsafe_events(spark, root)
 
 
 def unsafe_counts_columns(counts: DataFrame) -> DataFrame:
@@ -82,12 +86,12 @@ def unsafe_counts_hourly(unsafe: DataFrame) -> DataFrame:
 
 def fleet_unsafe_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Unsafe events per type per tumbling UTC hour, bounds as epoch millis and CET text."""
-    return unsafe_counts_hourly(unsafe_events(spark, root))
+    return unsafe_counts_hourly(unsafe_events(spark, root, ["event_type", "event_time"]))
 
 
 def fleet_unsafe_counts_hopping(spark: SparkSession, root: str) -> DataFrame:
     """Unsafe events per type in 60-minute windows advancing by 30 minutes."""
-    return window_counts(unsafe_events(spark, root), "event_time", "60 minutes", ["event_type"],
+    return window_counts(unsafe_events(spark, root, ["event_type", "event_time"]), "event_time", "60 minutes", ["event_type"],
                          slide="30 minutes", count_name="nof")
 
 
@@ -108,8 +112,9 @@ def event_type_share_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_vehicle_shadow(spark: SparkSession, root: str) -> DataFrame:
-    """Latest non-null value of each telemetry column per vehicle, in log order."""
-    rows = refined(spark, root, with_log_time=True)
+    """Latest non-null value of each telemetry column per vehicle, in log order. Copies of a
+    record cannot change a latest value, so they stay in."""
+    rows = tm.refined_rows(decoded(spark, root), with_log_time=True)
     return latest_values_by_key(rows, ["vehicle_id"], tm.LOG_ORDER,
                                 ["driver_id", "source", "event_type", "latitude", "longitude"])
 
@@ -137,7 +142,7 @@ def kv_snapshot(rows: DataFrame, prefix: str = "vehicle_tracking_refined:") -> D
 
 def fleet_kv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One hash per vehicle holding its latest refined record as text fields."""
-    return kv_snapshot(refined(spark, root, with_log_time=True))
+    return kv_snapshot(tm.refined_rows(decoded(spark, root), with_log_time=True))
 
 
 def fleet_vehicle_lag(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
@@ -150,9 +155,8 @@ def fleet_vehicle_lag(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
 def fleet_recent_unsafe(spark: SparkSession, root: str, as_of: str | dt.datetime = "2025-10-27 12:00:00") -> DataFrame:
     """Unsafe events whose event time lies in the five minutes (300,001 ms) before ``as_of``."""
     at = F.lit(_instant(as_of))
-    return unsafe_events(spark, root).where(in_recent_range(F.col("event_time"), at, 300_001)).select(
-        *POS, "vehicle_id", "event_type", "event_time"
-    )
+    rows = unsafe_events(spark, root, ["vehicle_id", "event_type", "event_time"])
+    return rows.where(in_recent_range(F.col("event_time"), at, 300_001))
 
 
 # Standard CSV text: quotes doubled inside quoted values, spaces kept, null as an empty field.
@@ -187,20 +191,18 @@ def tracking_route_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def tracking_rekey_by_driver(spark: SparkSession, root: str) -> DataFrame:
     """Unsafe events re-keyed by driver id, keeping the id in the value."""
-    return unsafe_events(spark, root).select(
+    return unsafe_events(spark, root, ["driver_id", "vehicle_id", "event_type"]).select(
         *POS, F.col("driver_id").cast("string").alias("new_key"), "driver_id", "vehicle_id", "event_type"
     )
 
 
 def logfile_lines(spark: SparkSession, root: str) -> DataFrame:
-    records = tm.distinct_records(
-        read_table(spark, root, "tracking_records").where((F.col("topic") == tm.TOPIC_B) & F.col("value").isNotNull())
-    )
+    records = read_table(spark, root, "tracking_records").where((F.col("topic") == tm.TOPIC_B) & F.col("value").isNotNull())
     lines = tm.explode_lines(records, ["topic", "partition", "offset"])
     third = F.try_element_at(F.split(F.col("raw_text"), ",", -1), F.lit(3))
     return lines.select(*POS, third.alias("key"), F.col("raw_text").alias("line_text")).where(
         F.col("key").rlike(r"^[0-9]+\z")
-    )
+    ).distinct()
 
 
 def tracking_logfile_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -222,12 +224,13 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
 def tracking_log_slice(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The last ``n`` records of each topic partition of the telemetry log."""
-    from pyspark.sql import Window
-
-    records = tm.distinct_records(read_table(spark, root, "tracking_records"))
+    """The last ``n`` records of each topic partition of the telemetry log. Their positions are
+    found first, from three narrow columns; only these records' payloads are then moved."""
+    position = ["topic", "partition", "offset"]
+    records = read_table(spark, root, "tracking_records").select(*RECORD_COLUMNS)
     w = Window.partitionBy("topic", "partition").orderBy(F.col("offset").desc())
-    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).select(*RECORD_COLUMNS)
+    last = records.select(*position).distinct().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    return records.join(last.select(*position), position, "left_semi").select(*RECORD_COLUMNS).distinct()
 
 
 def tracking_time_slice(spark: SparkSession, root: str, start: str | dt.datetime = "2025-10-25 00:00:00",
@@ -286,7 +289,7 @@ def table_append(spark: SparkSession, root: str, path: str | None = None) -> Dat
     """Seed a table with the unsafe events before 2025-10-26 UTC, append the rest as a later
     batch (duplicates kept) and return the table's rows."""
     path = path or new_work_dir(spark, "unsafe_events_table")
-    rows = unsafe_events(spark, root).select(*POS, "vehicle_id", "event_type", "event_time")
+    rows = unsafe_events(spark, root, ["vehicle_id", "event_type", "event_time"])
     cut = F.lit(dt.datetime(2025, 10, 26, tzinfo=UTC))
     rows.where(F.col("event_time") < cut).write.mode("errorifexists").parquet(path)
     fsink.append_rows(rows.where(~(F.col("event_time") < cut) | F.col("event_time").isNull()), path)

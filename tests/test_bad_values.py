@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import outer_ring
-from driftline.functions.json import integral, numeric
+from driftline.functions.json import integral, numeric, object_members, parsed_object
 from driftline.sources.landed import _stored_bound
 
 
@@ -30,3 +30,13 @@ def test_a_damaged_bound_is_an_error_and_a_missing_one_a_first_run(spark, tmp_pa
     (tmp_path / "bound" / "part.json").write_text("not json")
     with pytest.raises(Exception):
         _stored_bound(spark, str(tmp_path / "bound"))
+
+
+def test_only_a_whole_json_object_is_an_object(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    good = ['{"a":1}', '\n\t {"a":1}\r\n', '{"a":1,"a":1}']
+    bad = ['{"a":1} xyz', '{"a":1},{"a":1}', '{"a":1}] x', '{"a":1}}', '{"a":', '[{"a":1}]', '"{"', "5", "null", "", None]
+    table = spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")
+    variant = F.try_variant_get(parsed_object(F.col("text")), "$.a", "string")
+    for r in table.select("*", variant.alias("v"), object_members(F.col("text"))["a"].alias("m")).collect():
+        assert (r.v, r.m) == (("1", "1") if r.good else (None, None)), r.text

@@ -59,8 +59,7 @@ def test_feed_b_lines_fields_and_coordinates(spark):
 def test_refined_plus_rejected_equal_all_lines(spark, sf001):
     from driftline.plans import fleet
 
-    decoded = fleet.decoded(spark, sf001)
-    n = decoded.count()
+    n = fleet.decoded(spark, sf001).select(*tm.POSITION).distinct().count()
     assert fleet.fleet_normalize_feeds(spark, sf001).count() + fleet.tracking_error_report(spark, sf001).count() == n
 
 
