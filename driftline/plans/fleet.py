@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.time import utc_date
 from driftline.operators import telemetry as tm
 from driftline.operators.materialize import materialize
 from driftline.operators.sequence import lag_in_key
@@ -294,3 +295,21 @@ def table_append(spark: SparkSession, root: str, path: str | None = None) -> Dat
     rows.where(F.col("event_time") < cut).write.mode("errorifexists").parquet(path)
     fsink.append_rows(rows.where(~(F.col("event_time") < cut) | F.col("event_time").isNull()), path)
     return spark.read.parquet(path)
+
+
+def position_points(rows: DataFrame) -> DataFrame:
+    """Positions as time-series points: measurement, time, ids as tags, coordinates as values."""
+    ids = ["vehicle_id", "driver_id", "route_id"]
+    tags = F.create_map(*[c for name in ids for c in (F.lit(name), F.col(name).cast("string"))])
+    return rows.where(F.col("event_time").isNotNull()).select(
+        *POS, F.lit("vehicle_position").alias("measurement"), F.col("event_time").alias("time"),
+        F.map_filter(tags, lambda _, v: v.isNotNull()).alias("tags"), "latitude", "longitude",
+    )
+
+
+def fleet_position_points(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Vehicle positions as time-series points, written to a table partitioned by the UTC day of their time."""
+    path = path or new_work_dir(spark, "vehicle_position_points")
+    points = position_points(refined(spark, root))
+    fsink.write_partitioned(points.withColumn("day", utc_date(F.col("time"))), path, ["day"])
+    return spark.read.parquet(path).select(*points.columns)

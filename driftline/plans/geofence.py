@@ -103,3 +103,30 @@ def vehicle_last_fence_status(spark: SparkSession, root: str) -> DataFrame:
     """The last geofence transition of each vehicle in log order."""
     rows = transitions(materialize(status_rows(spark, root), "fence_status"))
     return latest_row_by_key(rows, ["vehicle_id"], tm.LOG_ORDER, ["status", "event_time", "shipment_id"])
+
+
+def first_arrivals(shipments: DataFrame, positions: DataFrame) -> DataFrame:
+    """When the vehicle of each shipment first was inside the shipment's own polygon, once that destination held.
+
+    Positions outside a polygon's bounds are left out by the join itself; Catalyst broadcasts the
+    polygons when their measured size allows.
+    """
+    ring = F.col("ring")
+    fences = shipments.select("shipment_id", "vehicle_id", "update_ts", outer_ring(F.col("target_wkt")).alias("ring")).where(
+        F.col("vehicle_id").isNotNull() & F.col("update_ts").isNotNull() & ring.isNotNull()
+    ).withColumn("bounds", ring_bounds(ring))
+    located = positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col("vehicle_id").alias("_vehicle"), "event_time", "latitude", "longitude")
+    reached = (
+        (F.col("vehicle_id") == F.col("_vehicle")) & (F.col("event_time") >= F.col("update_ts"))
+        & inside_ring(F.col("longitude"), F.col("latitude"), ring, F.col("bounds"))
+    )
+    arrivals = located.join(fences, reached).groupBy("shipment_id").agg(F.min("event_time").alias("arrived_at"))
+    minutes = F.floor((F.unix_micros("arrived_at") - F.unix_micros("create_ts")) / F.lit(60_000_000))
+    return shipments.join(arrivals, "shipment_id", "left").select(
+        "shipment_id", "vehicle_id", "arrived_at", minutes.alias("minutes_to_arrival"))
+
+
+def shipment_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """When each current shipment first reached its destination, and how long after it was created."""
+    return first_arrivals(shipment_current(spark, root), tm.refined_rows(fleet.decoded(spark, root)))

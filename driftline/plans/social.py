@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.json import parsed_object
+from driftline.functions.json_types import is_string
 from driftline.functions.text import fold, nfc, whole_word_pattern
 from driftline.functions.time import utc_floor
 from driftline.operators.tables import latest_row_by_key
+from driftline.operators.windows import window_counts
 from driftline.plans.wiki import keyword_copy
 from driftline.sources.tables import read_table
 
@@ -132,3 +134,16 @@ def social_recent_posts(spark: SparkSession, root: str, as_of: str | dt.datetime
     return social_post_extract(spark, root).where(
         (F.col("created_at") >= F.lit(at - dt.timedelta(minutes=minutes))) & (F.col("created_at") < F.lit(at))
     )
+
+
+def social_collection_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Firehose events per collection and operation in tumbling one-minute windows of capture time.
+    Repeated captures are told by a digest of their value, so the values themselves are not shuffled."""
+    v = F.col("_v")
+    events = read_table(spark, root, "social_feed").select("capture_time", "value", parsed_object(F.col("value")).alias("_v"))
+    is_event = (_get(v, "$.kind") == F.lit("commit")) & is_string(v, "$.commit.collection") & is_string(v, "$.commit.operation")
+    once = events.where(is_event).select(
+        "capture_time", _get(v, "$.commit.collection").alias("collection"), _get(v, "$.commit.operation").alias("operation"),
+        F.sha2("value", 256).alias("_digest"),
+    ).distinct()
+    return window_counts(once, "capture_time", "1 minute", ["collection", "operation"])

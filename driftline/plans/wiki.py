@@ -97,3 +97,15 @@ def wiki_search_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "timestamp", "title", keyword_copy(F.col("title")).alias("title_keyword"), "comment",
         keyword_copy(F.col("comment")).alias("comment_keyword"), "user", "server_name", "type", "bot",
     )
+
+
+def wiki_bytes_per_domain_window(spark: SparkSession, root: str) -> DataFrame:
+    """Byte change and number of edits per wiki domain in tumbling 60-second windows, bots and humans apart."""
+    rows = wiki_feed_ingest(spark, root).where(
+        F.col("length_old").isNotNull() & F.col("length_new").isNotNull() & F.col("bot").isNotNull()
+        & F.col("domain").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    route = F.when(F.col("bot"), F.lit("bot")).otherwise(F.lit("human")).alias("route")
+    return rows.groupBy(F.window("timestamp", "60 seconds").alias("_w"), "domain", route).agg(
+        F.sum(F.col("length_new") - F.col("length_old")).alias("byte_change"), F.count(F.lit(1)).alias("edits")
+    ).select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "domain", "route", "byte_change", "edits")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +58,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
                       fmt: str = "parquet", sort_within: Sequence[Column | str] | None = None) -> None:
     """Write a table partitioned by ``partition_by`` (``mode='append'`` adds to existing data).
 
+    Rows are gathered by partition into files of even size, a large partition over several tasks.
     ``sort_within`` orders the rows inside each file; the partition columns lead the sort so
     the writer's own partition ordering keeps it.
     """
-    out = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_within:
         out = out.sortWithinPartitions(*[F.col(c) for c in partition_by], *sort_within)
     writer = out.write.mode(mode).format(fmt)
@@ -79,6 +81,18 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def append_new_rows(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """Append the rows whose ``keys`` the table does not hold yet, and return the table."""
+    spark = df.sparkSession
+    try:
+        df = df.join(spark.read.format(fmt).load(path).select(*keys), list(keys), "left_anti").select(*df.columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise  # only a missing table is an empty one
+    append_rows(df, path, fmt)
+    return spark.read.format(fmt).load(path)
+
+
 def write_lookup_table(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
     """Write a table for point lookups on ``key``: rows are range-partitioned and sorted on the
     key, so each file and row group covers a narrow key range and a lookup's pushed-down
