@@ -7,7 +7,7 @@ l AS (SELECT vehicle_id, trip, rn, radians(latitude) AS la, radians(longitude) A
              lag(radians(latitude)) OVER w AS la0, lag(radians(longitude)) OVER w AS lo0
       FROM t WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
       WINDOW w AS (PARTITION BY vehicle_id, trip ORDER BY rn)),
-d AS (SELECT vehicle_id, trip, sum(12742 * asin(sqrt(least(1, pow(sin((la - la0) / 2), 2) + cos(la) * cos(la0) * pow(sin((lo - lo0) / 2), 2))))) AS km
+d AS (SELECT vehicle_id, trip, sum(12742 * asin(sqrt(least(1, pow(sin((la - la0) / 2), 2) + cos(la) * cos(la0) * pow(sin((lo - lo0) / 2), 2))))) FILTER (WHERE la0 IS NOT NULL) AS km
       FROM l GROUP BY ALL)
 SELECT t.vehicle_id, min(event_time) AS trip_start, max(event_time) AS trip_end, count(*) AS positions,
        count(*) FILTER (WHERE event_type <> 'Normal') AS unsafe_events, coalesce(any_value(d.km), 0) AS distance_km

@@ -6,7 +6,9 @@ Kafka module or a JDBC driver deployed with the application.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,14 +56,26 @@ def read_database_table(spark: SparkSession, url: str, table: str, partition_col
     return reader.load()
 
 
-def _stored_bound(spark: SparkSession, state_path: str):
+def stored_state(spark: SparkSession, state_path: str):
+    """The row that the last successful run left at ``state_path``; None before the first run."""
     try:
         rows = spark.read.json(state_path).orderBy(F.col("run").desc()).limit(1).collect()
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None  # the first run
-    return rows[0]["high"] if rows else None
+    return rows[0] if rows else None
+
+
+def store_state(spark: SparkSession, state_path: str, high: dt.datetime, **more: str) -> None:
+    """Record ``high`` as the bound that the next run starts from, with further text values."""
+    row = {"run": dt.datetime.now(dt.timezone.utc).isoformat(), "high": high.astimezone(dt.timezone.utc).isoformat(), **more}
+    spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row)).write.mode("append").json(state_path)
+
+
+def _stored_bound(spark: SparkSession, state_path: str):
+    state = stored_state(spark, state_path)
+    return state["high"] if state else None
 
 
 def poll_increment(spark: SparkSession, read_snapshot: Callable[[], DataFrame], ts_col: str, state_path: str,
@@ -69,8 +83,6 @@ def poll_increment(spark: SparkSession, read_snapshot: Callable[[], DataFrame],
     """Timestamp-mode polling capture: the first run loads everything up to ``high``; later
     runs take only rows whose ``ts_col`` advanced past the stored bound. The new bound is
     stored only after ``write`` returned, so a failed write is polled again."""
-    import datetime as dt
-
     snapshot = read_snapshot()
     low = _stored_bound(spark, state_path)
     if high is None:
@@ -81,9 +93,7 @@ def poll_increment(spark: SparkSession, read_snapshot: Callable[[], DataFrame],
     increment = snapshot.where(cond).dropDuplicates()
     write(increment)
     if high is not None:
-        stamp = high.astimezone(dt.timezone.utc).isoformat() if isinstance(high, dt.datetime) else str(high)
-        run = dt.datetime.now(dt.timezone.utc).isoformat()
-        spark.createDataFrame([(run, stamp)], "run string, high string").write.mode("append").json(state_path)
+        store_state(spark, state_path, high)
     return increment
 
 
@@ -109,6 +119,20 @@ def read_whole_files(spark: SparkSession, path: str, pattern: str | None = None)
                      "path", "length", "modificationTime")
 
 
+def ingest_whole_files(spark: SparkSession, path: str, pattern: str, out: str) -> DataFrame:
+    """Write one binary record per file whose whole name matches ``pattern`` (``*`` stands for any
+    characters), keyed by that name. Files that cannot be read are listed in the error output;
+    Spark passes over files without any bytes."""
+    name = F.element_at(F.split("path", "/"), -1)
+    wanted = name.rlike("(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z")
+    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(path).where(wanted)
+    files.select(name.alias("file_name"), "content", F.col("length").alias("size_bytes"), "path").write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    # Listing names and sizes alone does not open the files.
+    files.select("path", "length", "modificationTime").join(records.select("path"), "path", "left_anti").write.parquet(f"{out}/errors")
+    return records.drop("path")
+
+
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
