@@ -157,6 +157,19 @@ def test_toxic_texts_score_high(spark):
     assert fit_lexicon(empty.select("doc_id", "text"), empty.select("doc_id", "toxic")).score(["any"])[0] < 0.7
 
 
+def test_rare_markers_count_though_clean_words_begin_alike(spark):
+    """The words are made up. Few toxic documents hold the marker, and near copies of one toxic document are no evidence."""
+    rng = random.Random(8)
+    clean = lambda n: " ".join(rng.choices(["markus", "markest", "marketin", "river", "stone", "cloud", "meadow"], k=n))
+    copied = clean(20) + " harmless " + clean(20)
+    rows = [(i, f"{clean(40)} marketox {clean(2)} marketox {clean(40)}" if i < 7 else copied if i < 40 else clean(80), int(i < 40)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = fit_lexicon(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    texts = [f"{clean(20)} marketox {clean(2)} marketox {clean(20)}", clean(40), f"{clean(20)} harmless {clean(2)} harmless {clean(20)}"]
+    scored = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", toxicity(F.col("text"), lexicon)["score"].alias("score"))
+    assert {r.n: r.score >= 0.7 for r in scored.collect()} == {0: True, 1: False, 2: False}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "zu", "ver"], "cc": ["eau", "oi", "ré", "que"]}
