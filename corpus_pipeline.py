@@ -36,9 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    others = simhash_dedup.near_duplicates(docs.select("doc_id", "text"), shingle=4, max_distance=4).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest id."""
+    return simhash_dedup.without_near_duplicates(docs, shingle=4, max_distance=4)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.operators.materialize import materialize
@@ -148,6 +148,13 @@ def close_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     return placed.select("id", "fp", "own", "place", task.alias("task")).groupBy("task").applyInPandas(compare, "a long, b long")
 
 
+def _components(prints: DataFrame, node: Column, max_distance: int) -> DataFrame:
+    """fp and component_id for every distinct ``fp``, the smallest id that links reach; ``node`` aggregates a fingerprint's rows to its id."""
+    distinct = materialize(prints.groupBy("fp").agg(node.alias("id")), "distinct-fingerprints")
+    parts = connected_components(close_links(distinct, max_distance))
+    return distinct.join(parts, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """doc_id, fp and component_id, the smallest doc_id that links of close fingerprints reach.
 
@@ -156,10 +163,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     """
     ship_package(docs.sparkSession)
     prints = materialize(docs.where("doc_id is not null").select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")), "fingerprints")
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    parts = connected_components(close_links(distinct, max_distance))
-    named = distinct.join(parts, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(_components(prints, F.min("doc_id"), max_distance), "fp").select("doc_id", "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near duplicates, one with the smallest doc_id.
+
+    Rows are told apart by id and text, so a row that was delivered twice stays once, and
+    different texts under one id are not taken for duplicates. Rows without a doc_id all stay.
+    """
+    ship_package(docs.sparkSession)
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    prints = materialize(keyed.where("doc_id is not null").select("doc_id", "_text", fingerprints(F.col("text"), shingle).alias("fp")), "fingerprints")
+    groups = _components(prints, F.min("fp"), max_distance)
+    first = (prints.groupBy("fp").agg(F.min(F.struct("doc_id", "_text")).alias("first")).join(groups, "fp")
+             .groupBy("component_id").agg(F.min("first").alias("first")).select("first.*"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("doc_id"))
+    kept = keyed.join(first, ["doc_id", "_text"], "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

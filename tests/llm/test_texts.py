@@ -120,6 +120,19 @@ def test_close_fingerprints_share_a_component(spark, block, monkeypatch):
     assert [found.get(i, i) for i in range(len(prints))] == [find(i) for i in range(len(prints))]
 
 
+def test_a_row_delivered_twice_is_kept_once_and_whole(spark):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    twice, other, newer = text(), text(), text()
+    rows = [(1, twice), (1, twice), (2, twice), (3, other), (4, newer), (4, other), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    kept = corpus_pipeline.drop_repeated_passages(spark, kept, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter({(1, twice): 1, (3, other): 1, (4, newer): 1, (None, "no id"): 2})
+
+
 def test_batches_keep_to_the_budget_and_waste_little(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([0, None, 1, rng.randint(1, 300), rng.randint(1, 3000)])) for i in range(2000)] + [(None, 5), (3, 90_000)]
