@@ -24,15 +24,22 @@ from driftline.sources.tables import read_table
 DOCS_PER_SHARD = 50_000
 
 
-def rounded_up(length: Column) -> Column:
-    """The length rounded up to at most 64 steps per doubling, so that a histogram of any corpus stays small."""
+def rounded_up(length: Column, budget: int) -> Column:
+    """The length rounded up to at most 64 steps per doubling, so that a histogram of any corpus stays small; never past ``budget``."""
     step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(length)) - 6, F.lit(0)))
-    return (F.ceil(length / step) * step).cast("long")
+    rounded = (F.ceil(length / step) * step).cast("long")
+    return F.when(length <= budget, F.least(rounded, F.lit(budget))).otherwise(rounded)
 
 
-def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
-    """The largest length of each of at most ``buckets`` buckets, with the least padding in total. ``lengths`` ascend."""
+def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int, budget: float = np.inf) -> list[int]:
+    """The largest length of each of at most ``buckets`` buckets, with the least padding in total. ``lengths`` ascend.
+
+    No bucket holds lengths both within and above ``budget``, so there are two at least if both occur.
+    """
     n = len(lengths)
+    within = int(np.searchsorted(lengths, budget, "right"))
+    if 0 < within < n:
+        buckets = max(buckets, 2)
     below = np.concatenate(([0], np.cumsum(counts)))
     best, cuts = np.full(n + 1, np.inf), []
     best[0] = 0
@@ -40,6 +47,7 @@ def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list
         # Padded tokens if the last bucket holds the lengths from i up to j - 1.
         cost = best[:, None] + np.concatenate(([0], lengths))[None, :] * (below[None, :] - below[:, None])
         cost[np.tril_indices(n + 1)] = np.inf
+        cost[:within, within + 1 :] = np.inf
         cuts.append(cost.argmin(0))
         best = cost.min(0)
     bounds, j = [], n
@@ -58,10 +66,10 @@ def pack(docs: DataFrame, buckets: int = 16, budget: int = 65_536) -> DataFrame:
     ids are packed like any other row.
     """
     sized = materialize(docs.select("doc_id", F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(1)).cast("long").alias("n_tokens")), "lengths")
-    histogram = sized.groupBy(rounded_up(F.col("n_tokens")).alias("length")).count().orderBy("length").collect()
+    histogram = sized.groupBy(rounded_up(F.col("n_tokens"), budget).alias("length")).count().orderBy("length").collect()
     if not histogram:
         return sized.select("*", *[F.lit(0).cast("long").alias(c) for c in ("padded_length", "batch", "slot")])
-    bounds = bucket_bounds(np.array([r.length for r in histogram]), np.array([r["count"] for r in histogram]), buckets)
+    bounds = bucket_bounds(np.array([r.length for r in histogram]), np.array([r["count"] for r in histogram]), buckets, budget)
     shards = 1 + sum(r["count"] for r in histogram) // DOCS_PER_SHARD
     bound = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")), 1).cast("long")
     placed = sized.withColumns({"padded_length": bound, "shard": F.pmod(F.xxhash64("doc_id"), F.lit(shards))})

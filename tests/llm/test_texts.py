@@ -141,11 +141,20 @@ def test_batches_keep_to_the_budget_and_waste_little(spark):
     for r in got:
         batches[r.batch].append(r)
     assert len(got) == len(rows)
-    assert all(sum(r.padded_length for r in b) <= 8_000 or len(b) == 1 for b in batches.values())
+    assert all(sum(r.padded_length for r in b) <= 8_000 or len(b) == 1 and b[0].n_tokens > 8_000 for b in batches.values())
     assert all(sorted(r.slot for r in b) == list(range(len(b))) and len({r.padded_length for r in b}) == 1 for b in batches.values())
     assert all(r.n_tokens <= r.padded_length for r in got)
 
 
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_only_documents_above_the_budget_are_padded_past_it(spark, buckets):
+    rng = random.Random(9)
+    lengths = [int(rng.lognormvariate(5, 1.5)) for _ in range(3000)] + [7_001, 7_500, 8_001, 8_002, 8_003, 9_000, 12_000]
+    got = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n_tokens int"), buckets, budget=8_002).collect()
+    assert len(got) == len(lengths)
+    assert all((r.padded_length > 8_002) == (r.n_tokens > 8_002) for r in got)
+
+
 def test_bucket_bounds_are_optimal():
     from itertools import combinations
 
