@@ -1,7 +1,7 @@
 """Language of a text, from filters that hold the letter sequences of all languages at once.
 
 One table of bit masks serves as a Bloom filter for every language: bit l of a slot says that
-some sequence of language l falls there. A sequence's slots, combined by "and", give at once
+some sequence of language l falls there. A slot has as many 64-bit words as the languages need. A sequence's slots, combined by "and", give at once
 all languages that contain it. Over a whole text, the languages' counts are corrected for the
 share that their filters report wrongly, and the largest count decides.
 """
@@ -45,7 +45,7 @@ def sequences(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """``masks``: one bit per language and slot. ``hashes``: slots per sequence."""
+    """``masks``: a row of 64-bit words per slot, with one bit per language. ``hashes``: slots per sequence."""
 
     languages: list[str]
     masks: np.ndarray
@@ -54,16 +54,20 @@ class LanguageFilters:
     def slots(self, found: np.ndarray) -> list[np.ndarray]:
         return [(found >> np.uint64(24 * i)).astype(np.int64) & (len(self.masks) - 1) for i in range(self.hashes)]
 
+    def holds(self, masks: np.ndarray, i: int) -> np.ndarray:
+        """Which rows of ``masks`` have the bit of language ``i``."""
+        return masks[:, i // 64] & np.uint64(1 << i % 64) != 0
+
     def wrong(self) -> np.ndarray:
         """For each language: the share of foreign sequences that its filter reports."""
-        return np.array([((self.masks >> np.uint64(i)) & np.uint64(1)).mean() ** self.hashes for i in range(len(self.languages))])
+        return np.array([self.holds(self.masks, i).mean() ** self.hashes for i in range(len(self.languages))])
 
     def predict(self, text: str | None, wrong: np.ndarray) -> tuple[str, float]:
         found = sequences(text)
         if not len(found) or not self.languages:
             return UNKNOWN, 0.0
         masks = np.bitwise_and.reduce([self.masks[s] for s in self.slots(found)])
-        counts = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))])
+        counts = np.array([np.count_nonzero(self.holds(masks, i)) for i in range(len(self.languages))])
         share = np.clip((counts / len(found) - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1)
         best = int(share.argmax())
         return self.languages[best], float(share[best] / max(share.sum(), 1e-9))
@@ -73,15 +77,17 @@ def fit_filters(docs: DataFrame, docs_per_language: int = 2_000, max_sequences:
     """Learn from ``docs`` (doc_id, text, lang); rows without a language or text are left out.
 
     At most ``docs_per_language`` documents of each language are read, chosen by a hash of their
-    id, and at most ``max_sequences`` of its most frequent sequences kept; a mask has room for 64
-    languages, the most frequent ones. A sequence belongs to a language if it is at least
-    ``least_share`` as frequent there as where it is most frequent, which keeps out what quotes and
-    wrong labels bring in.
+    id, and at most ``max_sequences`` of its most frequent sequences kept. Every language is learned;
+    above 64 of them each keeps fewer sequences, though 300 at least, so that the table does not
+    grow with their number. A sequence belongs to a language if it is at least ``least_share`` as
+    frequent there as where it is most frequent, which keeps out what quotes and wrong labels bring in.
     """
     known = docs.where("lang is not null and text is not null")
-    languages = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()]
+    languages = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    words = max(1, -(-len(languages) // 64))
+    most = max_sequences if words == 1 else min(max_sequences, max(300, max_sequences // words**2))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.where(F.col("lang").isin(languages)).select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
+    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
 
     def count(batches):
         for b in by_size(batches):
@@ -92,13 +98,15 @@ def fit_filters(docs: DataFrame, docs_per_language: int = 2_000, max_sequences:
     sample = known.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").select("lang", "text")
     counts = sample.mapInPandas(count, "lang string, sequence long, n long").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
     rank = Window.partitionBy("lang").orderBy(F.desc("n"), "sequence")
-    top = counts.where("n > 2").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= max_sequences).select("lang", "sequence", "n").toPandas()
+    top = counts.where("n > 2").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= most).select("lang", "sequence", "n").toPandas()
     top["rate"] = top.n / top.groupby("lang").n.transform("sum")
     top = top[top.rate >= least_share * top.groupby("sequence").rate.transform("max")]
-    filters = LanguageFilters(languages, np.zeros(1 << max(10, int(np.ceil(np.log2(max(8 * len(top), 1))))), np.uint64))
-    for i, lang in enumerate(languages):
-        for s in filters.slots(top.sequence[top.lang == lang].to_numpy().view(np.uint64)):
-            filters.masks[s] |= np.uint64(1 << i)
+    filters = LanguageFilters(languages, np.zeros((1 << max(10, int(np.ceil(np.log2(max(8 * len(top), 1))))), words), np.uint64))
+    numbers = {lang: i for i, lang in enumerate(languages)}
+    for lang, own in top.groupby("lang").sequence:
+        i = numbers[lang]
+        for s in filters.slots(own.to_numpy().view(np.uint64)):
+            filters.masks[s, i // 64] |= np.uint64(1 << i % 64)
     return filters
 
 

@@ -205,6 +205,19 @@ def test_languages_are_told_apart(spark):
     assert {r[0].lang for r in odd.select(language(F.col("text"), filters)).collect()} == {"und"}
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    """Languages made up of a few syllables each; the rarest are told apart like the others."""
+    rng = random.Random(7)
+    names = [f"l{i:03}" for i in range(140)]
+    parts = {lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5)] for lang in names}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 3))) for _ in range(50))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(lang for i, lang in enumerate(names) for _ in range(3 + (i < 70)))]
+    filters = fit_filters(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tests = spark.createDataFrame([(text(lang), lang) for lang in names], "text string, lang string")
+    found = tests.select("lang", language(F.col("text"), filters).alias("l")).collect()
+    assert [(r.lang, r.l.lang) for r in found if r.lang != r.l.lang] == []
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remove_passages(none).count() == 0
