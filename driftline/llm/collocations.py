@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than apart.
 
-Phrases of up to four words are counted per language in two scans of the texts: words and pairs
-first, then triples and quadruples, of which only those count whose pairs are all frequent, since
-no other can be. Each task counts in a trie of bounded size (see ``phrase_trie``) and writes what
-leaves it as sorted runs; the runs are merged by ranges of phrases, so that a word with which a
-third of all phrases begin is divided among several tasks.
+Phrases of up to four words are counted per language in three scans of the texts: single words,
+then pairs of frequent words, then triples and quadruples of which every pair is frequent; no
+other phrase can be. Each task counts in a trie of bounded size (see ``phrase_trie``) and writes
+what leaves it as sorted runs; the runs are merged by ranges of phrases, so that a word with which
+a third of all phrases begin is divided among several tasks.
 """
 
 from __future__ import annotations
@@ -33,60 +33,55 @@ MOST_WORDS, WORD_BYTES, STEP = 1 << ID_BITS - 1, 32_000_000, 500_000
 LONGEST = 4
 
 
-def _pair_keys(lang: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return mixed(left * BASE + right + np.uint64(xxhash.xxh64_intdigest(lang)))
+        return mixed(left * BASE + right)
 
 
-def phrase_runs(docs: DataFrame, lengths: Sequence[int], pairs: KeyFilter | None = None, entries: int = 1_000_000) -> DataFrame:
+def phrase_runs(docs: DataFrame, lengths: Sequence[int], words: KeyFilter | None = None, pairs: KeyFilter | None = None,
+                entries: int = 1_000_000) -> DataFrame:
     """Counts of the phrases of the given ``lengths`` in ``docs`` (text, lang), as sorted runs: a phrase may come several times.
 
-    With ``pairs``, only phrases of which that filter may hold every pair of neighbours. A task keeps about
-    ``entries`` phrases in memory.
+    With ``words`` or ``pairs``, only phrases of which these filters may hold every word and every pair
+    of neighbours. A task keeps about ``entries`` phrases in memory.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, tries = WordIds(), {}
-
-        def runs(keep: int = 0) -> Iterator[pd.DataFrame]:
-            for lang, trie in tries.items():
-                rows = []
-                for run in trie.spill(ids.names, keep):
-                    rows += run
-                    if len(rows) > 50_000:
-                        yield _frame(lang, rows)
-                        rows = []
-                if rows:
-                    yield _frame(lang, rows)
+        langs: dict[str, tuple[WordIds, PhraseTrie]] = {}
+
+        def run(lang: str, keep: int = 0) -> Iterator[pd.DataFrame]:
+            ids, trie = langs[lang]
+            phrases, counts = trie.spill(ids.names, keep)
+            if len(phrases):
+                yield pd.DataFrame({"lang": lang, "phrase": b"\n".join(phrases.tolist()).decode(errors="replace").split("\n"), "n": counts})
 
         for b in by_size(batches):
             for lang, texts in b.groupby("lang").text:
                 data = "\n".join(texts).encode().translate(PLAIN).replace(b"\n", b" \n ")
-                words = list(filter(None, data.split(b" ")))
-                for at in range(0, len(words), STEP):
-                    part = words[at : at + STEP + LONGEST - 1]
+                found = list(filter(None, data.split(b" ")))
+                for at in range(0, len(found), STEP):
+                    part = found[at : at + STEP + LONGEST - 1]
+                    if lang not in langs:
+                        langs[lang] = WordIds(lang, words), PhraseTrie(max(lengths))
+                    ids, trie = langs[lang]
                     tokens = np.fromiter(map(ids.__getitem__, part), np.int64, len(part))
-                    trie = tries.setdefault(lang, PhraseTrie(max(lengths)))
-                    _count(trie, tokens, STEP, lengths, None if pairs is None else _held(pairs, lang, ids, tokens))
-                    if len(ids.names) > MOST_WORDS or ids.characters > WORD_BYTES:
-                        yield from runs()
-                        ids, tries = WordIds(), {}
-                    elif sum(t.entries for t in tries.values()) > entries:
-                        yield from runs(entries // (2 * len(tries)))
-        yield from runs()
+                    _count(trie, tokens, STEP, lengths, None if pairs is None else _held(pairs, ids, tokens))
+                    if len(ids.names) > MOST_WORDS or sum(i.characters for i, _ in langs.values()) > WORD_BYTES:
+                        yield from run(lang)
+                        del langs[lang]
+                    elif sum(t.entries for _, t in langs.values()) > entries:
+                        for other in langs:
+                            yield from run(other, entries // (2 * len(langs)))
+        for lang in langs:
+            yield from run(lang)
 
     known = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return known.mapInPandas(count, "lang string, phrase string, n long")
 
 
-def _frame(lang: str, rows: list[tuple[bytes, int]]) -> pd.DataFrame:
-    phrases, counts = zip(*rows, strict=True)
-    return pd.DataFrame({"lang": lang, "phrase": b"\n".join(phrases).decode(errors="replace").split("\n"), "n": counts})
-
-
-def _held(pairs: KeyFilter, lang: str, ids: WordIds, tokens: np.ndarray) -> np.ndarray:
+def _held(pairs: KeyFilter, ids: WordIds, tokens: np.ndarray) -> np.ndarray:
     hashes = np.array(ids.hashes, np.uint64)[tokens]
-    return pairs.may_hold(_pair_keys(lang, hashes[:-1], hashes[1:]))
+    return pairs.may_hold(_pair_keys(hashes[:-1], hashes[1:]))
 
 
 def _count(trie: PhraseTrie, tokens: np.ndarray, starts: int, lengths: Sequence[int], held: np.ndarray | None) -> None:
@@ -100,7 +95,7 @@ def _count(trie: PhraseTrie, tokens: np.ndarray, starts: int, lengths: Sequence[
             rest = rest[:-1] | tokens[n - 1 :] << ID_BITS * (LONGEST - n)
         if n in lengths:
             at = np.flatnonzero(whole[:starts])
-            trie.add(tokens[at], rest[at])
+            trie.add(tokens[at], rest[at]) if n > 1 else trie.add_words(tokens[at])
 
 
 def merged(runs: DataFrame) -> DataFrame:
@@ -108,25 +103,29 @@ def merged(runs: DataFrame) -> DataFrame:
     return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """``lang``, ``phrase``, ``n`` of every phrase of up to four words that occurs ``least`` times, and the words of each language."""
-    short = materialize(phrase_runs(docs, (1, 2)), "phrase-runs")
-    totals = short.where(~F.col("phrase").contains(" ")).groupBy("lang").agg(F.sum("n").alias("words"))
-    short = materialize(merged(short).where(F.col("n") >= least), "phrases")
+def _keys(phrases: DataFrame) -> DataFrame:
+    """The key by which tasks know a word or a pair of words."""
 
     @F.pandas_udf("long")
     def key(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-        both = [tuple(map(xxhash.xxh64_intdigest, p.split(" "))) for p in phrases]
-        hashes = np.array(both, np.uint64).reshape(-1, 2)
-        out = np.zeros(len(langs), np.uint64)
-        for lang in langs.unique():
-            own = (langs == lang).to_numpy()
-            out[own] = _pair_keys(lang, hashes[own, 0], hashes[own, 1])
-        return pd.Series(out.view(np.int64))
+        seeds = {lang: xxhash.xxh64_intdigest(lang) for lang in langs.unique()}
+        hashes = [[xxhash.xxh64_intdigest(w, seeds[lang]) for w in p.split(" ")] for lang, p in zip(langs, phrases, strict=True)]
+        hashes = np.array(hashes, np.uint64).reshape(len(langs), -1)
+        return pd.Series((_pair_keys(hashes[:, 0], hashes[:, 1]) if hashes.shape[1] == 2 else hashes[:, 0]).view(np.int64))
 
-    pairs = materialize(short.where(F.col("phrase").contains(" ")).select(key("lang", "phrase").alias("key")), "pair-keys")
-    long = materialize(phrase_runs(docs, (3, 4), key_filter(pairs, "key")), "phrase-runs")
-    return short.unionByName(merged(long).where(F.col("n") >= least)), totals
+    return materialize(phrases.select(key("lang", "phrase").alias("key")), "phrase-keys")
+
+
+def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """``lang``, ``phrase``, ``n`` of every phrase of up to four words that occurs ``least`` times, and the words of each language."""
+    frequent = lambda runs: materialize(merged(runs).where(F.col("n") >= least), "phrases")
+    singles = materialize(phrase_runs(docs, (1,)), "phrase-runs")
+    totals = singles.groupBy("lang").agg(F.sum("n").alias("words"))
+    singles = frequent(singles)
+    words = key_filter(_keys(singles), "key")
+    pairs = frequent(materialize(phrase_runs(docs, (2,), words), "phrase-runs"))
+    longer = frequent(materialize(phrase_runs(docs, (3, 4), words, key_filter(_keys(pairs), "key")), "phrase-runs"))
+    return singles.unionByName(pairs).unionByName(longer), totals
 
 
 def collocations(docs: DataFrame, least: int = 30, share: int = 80, most: int | None = 2_000) -> DataFrame:
@@ -141,7 +140,7 @@ def collocations(docs: DataFrame, least: int = 30, share: int = 80, most: int |
     """
     ship_package(docs.sparkSession)
     found, totals = frequent_phrases(docs, least)
-    found = materialize(found.withColumn("w", F.split("phrase", " ")), "phrases")
+    found = found.withColumn("w", F.split("phrase", " "))
     size = F.size("w")
     part = lambda start, length: F.array_join(F.slice("w", start, length), " ")
 

@@ -16,6 +16,13 @@ class KeyFilter:
 
     def __init__(self, words: np.ndarray):
         self.words = words
+        self._bytes = words.astype("<u8").tobytes()
+
+    def __contains__(self, key: int) -> bool:
+        """Whether a single key may be held; faster than an array of one."""
+        last = len(self._bytes) * 8 - 1
+        a, b = key & last, key >> 32 & last
+        return bool(self._bytes[a >> 3] >> (a & 7) & 1 and self._bytes[b >> 3] >> (b & 7) & 1)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         last = np.uint64(len(self.words) * 64 - 1)

@@ -2,18 +2,21 @@
 
 The first word of a phrase leads to a container, a hash table from the remaining words to a
 count. A container that grows too large bursts: it becomes a node with one container for each
-next word. When all containers together take too much memory, the largest leave it whole, each
-as a run of phrases in order; runs that hold the same phrases are added up later.
+next word. When all containers together take too much memory, the largest leave it whole, as a
+run of phrases in order; runs that hold the same phrases are added up later.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import xxhash
 
+from .key_filter import KeyFilter
+
 #: Bits of a word id. Three ids beside the first word fill a 63-bit key; 0 stands for "no further word".
 ID_BITS = 21
 REST_BITS = 3 * ID_BITS
@@ -22,17 +25,25 @@ BREAK = 1
 
 
 class WordIds(dict):
-    """Ids of words in order of appearance. Id 0 is no word, id 1 a break between pieces of text."""
+    """Ids of the words of a language in order of appearance. Id 0 is no word, id 1 a break between pieces of text.
+
+    A word that ``wanted`` certainly does not hold counts as a break.
+    """
 
-    def __init__(self):
+    def __init__(self, lang: str, wanted: KeyFilter | None = None):
         super().__init__({b"\n": BREAK})
+        self.seed, self.wanted = xxhash.xxh64_intdigest(lang), wanted
         self.names, self.hashes, self.characters = [b"", b"\n"], [0, 0], 0
 
     def __missing__(self, word: bytes) -> int:
+        key = xxhash.xxh64_intdigest(word, self.seed)
+        self.characters += len(word)
+        if self.wanted is not None and key not in self.wanted:
+            self[word] = BREAK
+            return BREAK
         self[word] = new = len(self.names)
         self.names.append(word)
-        self.hashes.append(xxhash.xxh64_intdigest(word))
-        self.characters += len(word)
+        self.hashes.append(key)
         return new
 
 
@@ -43,18 +54,24 @@ class PhraseTrie:
         self.longest, self.burst = longest, burst
         self.top: dict[int, Counter | dict] = {}
         self.entries = 0
+        self.singles = np.zeros(0, np.int64)
+
+    def add_words(self, words: np.ndarray) -> None:
+        """Count single words, which stand in the first level of the trie itself."""
+        n = np.bincount(words, minlength=len(self.singles))
+        n[: len(self.singles)] += self.singles
+        self.singles = n
 
     def add(self, first: np.ndarray, rest: np.ndarray) -> None:
-        """Count phrases given by the ids of their first word and of the others, the latter packed from the left."""
+        """Count longer phrases given by the ids of their first word and of the others, the latter packed from the left."""
         self._add(self.top, first, rest, self.longest - 1)
 
     def _add(self, node: dict, first: np.ndarray, rest: np.ndarray, further: int) -> None:
         order = np.argsort(first, kind="stable")
         first, rest = first[order], rest[order]
         cuts = np.flatnonzero(np.diff(first, prepend=-1, append=-1))
-        keys, cuts = rest.tolist(), cuts.tolist()
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            word = int(first[a])
+        words, keys, cuts = first[cuts[:-1]].tolist(), rest.tolist(), cuts.tolist()
+        for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True):
             child = node.get(word)
             if child is None:
                 child = node[word] = Counter()
@@ -67,15 +84,31 @@ class PhraseTrie:
             else:
                 self._add(child, rest[a:b] >> REST_BITS - ID_BITS, rest[a:b] << ID_BITS & REST, further - 1)
 
-    def spill(self, names: list[bytes], keep: int = 0) -> Iterator[list[tuple[bytes, int]]]:
-        """Remove the largest containers until ``keep`` phrases are left; each is a run of phrases and counts in order."""
-        leaves = sorted(_containers(self.top, b"", names), key=lambda leaf: -len(leaf[1][leaf[2]]))
-        for start, node, word in leaves:
+    def spill(self, names: list[bytes], keep: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Remove single words and the largest containers until ``keep`` phrases are left. Gives the removed ones with their counts, in order of the words."""
+        leaves = sorted(_containers(self.top, []), key=lambda leaf: -len(leaf[0][leaf[1][-1]]))
+        gone, paths = [], []
+        for node, path in leaves:
             if self.entries <= keep:
-                return
-            container = node.pop(word)
-            self.entries -= len(container)
-            yield sorted((_phrase(start, key, names), n) for key, n in container.items())
+                break
+            gone.append(node.pop(path[-1]))
+            paths.append((path + [0] * 4)[:4])
+            self.entries -= len(gone[-1])
+        sizes = np.array([len(c) for c in gone], np.int64)
+        total = int(sizes.sum())
+        keys = np.fromiter(chain.from_iterable(gone), np.int64, total)
+        counts = np.fromiter(chain.from_iterable(c.values() for c in gone), np.int64, total)
+        words = np.repeat(np.array(paths, np.int64).reshape(-1, 4), sizes, axis=0)
+        depth = np.repeat(np.array([sum(w > 0 for w in p) for p in paths], np.int64), sizes)
+        for at in range(1, self.longest):
+            further = depth <= at
+            words[further, at] = keys[further] >> REST_BITS - ID_BITS
+            keys[further] = keys[further] << ID_BITS & REST
+        single = np.flatnonzero(self.singles)
+        if len(single):
+            words = np.concatenate([np.stack([single, *[np.zeros_like(single)] * 3], 1), words])
+            counts, self.singles = np.concatenate([self.singles[single], counts]), self.singles[:0]
+        return _in_order(words[:, : self.longest], counts, names)
 
 
 def _split(container: Counter) -> dict[int, Counter]:
@@ -85,18 +118,25 @@ def _split(container: Counter) -> dict[int, Counter]:
     return node
 
 
-def _containers(node: dict, start: bytes, names: list[bytes]) -> Iterator[tuple[bytes, dict, int]]:
-    """All containers below ``node``: the words that lead there, the node that holds it and its key in it."""
+def _containers(node: dict, path: list[int]) -> Iterator[tuple[dict, list[int]]]:
+    """All containers below ``node``, each with the node that holds it and the words that lead to it."""
     for word, child in node.items():
-        here = start + b" " + names[word] if start and word else start or names[word]
         if isinstance(child, Counter):
-            yield here, node, word
+            yield node, [*path, word]
         else:
-            yield from _containers(child, here, names)
-
-
-def _phrase(start: bytes, key: int, names: list[bytes]) -> bytes:
-    while key:
-        start += b" " + names[key >> REST_BITS - ID_BITS]
-        key = key << ID_BITS & REST
-    return start
+            yield from _containers(child, [*path, word])
+
+
+def _in_order(words: np.ndarray, counts: np.ndarray, names: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    used = np.unique(words)
+    known = np.array([names[i] for i in used.tolist()] + [None], object)[:-1]
+    rank = np.empty(len(known), np.int64)
+    rank[np.array(sorted(range(len(known)), key=known.__getitem__), np.int64)] = np.arange(len(known))
+    at = np.searchsorted(used, words)
+    order = np.lexsort(rank[at].T[::-1])
+    at = at[order]
+    further = np.array([b" " + n if n else b"" for n in known] + [None], object)[:-1]
+    phrases = known[at[:, 0]]
+    for column in at.T[1:]:
+        phrases = phrases + further[column]
+    return phrases, counts[order]

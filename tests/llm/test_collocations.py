@@ -70,19 +70,24 @@ def test_trie_bursts_and_spills_without_losing_counts():
     rng = np.random.default_rng(0)
     names, trie, expected = [b"", b"\n", *(b"w%d" % i for i in range(2, 40))], PhraseTrie(4, burst=50), Counter()
     got = Counter()
+    def take(keep):
+        phrases, counts = trie.spill(names, keep)
+        assert [p.split() for p in phrases] == sorted(p.split() for p in phrases)
+        for phrase, n in zip(phrases, counts.tolist(), strict=True):
+            got[phrase] += n
+
     for _ in range(5):
         ids = rng.integers(2, 40, (3000, 4)) * (np.arange(4) < rng.integers(1, 5, 3000)[:, None])
+        single = ids[:, 1] == 0
+        trie.add_words(ids[single, 0])
+        expected.update(names[i] for i in ids[single, 0].tolist())
+        ids = ids[~single]
         trie.add(ids[:, 0], ids[:, 1] << 2 * ID_BITS | ids[:, 2] << ID_BITS | ids[:, 3])
         expected.update(b" ".join(names[i] for i in row if i) for row in ids.tolist())
-        for run in trie.spill(names, 2000):
-            assert run == sorted(run)
-            for phrase, n in run:
-                got[phrase] += n
+        take(2000)
         assert trie.entries <= 2000
     assert any(isinstance(t, dict) and not isinstance(t, Counter) for t in trie.top.values())
-    for run in trie.spill(names):
-        for phrase, n in run:
-            got[phrase] += n
+    take(0)
     assert got == expected and trie.entries == 0
 
 
