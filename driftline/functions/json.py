@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ def numeric(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def _only_value(parts: Column, marker: Column) -> Column:
-    """The first of exactly two ``parts``, if the second holds the marker put after the text."""
-    return F.try_element_at(parts, F.when((F.size(parts) == 2) & marker, F.lit(1)))
+def _only_value(parts: Column, is_marker: Callable[[Column], Column]) -> Column:
+    """The first of exactly two ``parts``, if the second is the marker put after the text.
+
+    ``parts`` is bound once, so that the text behind it is parsed once however often it is looked at.
+    """
+    return F.get(F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & is_marker(F.get(p, F.lit(1))), F.get(p, F.lit(0)))), F.lit(0))
 
 
 def object_members(text: Column) -> Column:
@@ -33,7 +38,7 @@ def object_members(text: Column) -> Column:
     behind it: anything that follows the object makes the array invalid or longer.
     """
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":""}}]')), f"array<{TEXT_MAP}>")
-    return _only_value(parts, F.get(parts, F.lit(1))[END_MARKER].isNotNull())
+    return _only_value(parts, lambda last: last[END_MARKER].isNotNull())
 
 
 def member_ci(members: Column, name: str) -> Column:
@@ -70,8 +75,7 @@ def parsed_object(text: Column) -> Column:
     """The text as a VARIANT when the whole of it is one JSON object, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
     parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    marked = F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == F.lit(END_MARKER)
-    return F.when(text.rlike(r"^\s*\{"), _only_value(parts, marked))
+    return F.when(text.rlike(r"^\s*\{"), _only_value(parts, lambda last: F.try_variant_get(last, "$", "string") == F.lit(END_MARKER)))
 
 
 def path_text(v: Column, path: str) -> Column:

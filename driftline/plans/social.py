@@ -13,6 +13,8 @@ from driftline.functions.json import parsed_object
 from driftline.functions.json_types import is_string
 from driftline.functions.text import fold, nfc, whole_word_pattern
 from driftline.functions.time import utc_floor
+from driftline.operators.influence import influence
+from driftline.operators.materialize import materialize
 from driftline.operators.tables import latest_row_by_key
 from driftline.operators.windows import window_counts
 from driftline.plans.wiki import keyword_copy
@@ -22,6 +24,7 @@ UTC = dt.timezone.utc
 COLLECTIONS = ["app.bsky.feed.post", "app.bsky.feed.repost", "app.bsky.feed.like", "app.bsky.graph.follow",
                "app.bsky.actor.profile"]
 POST = "app.bsky.feed.post"
+FOLLOW = "app.bsky.graph.follow"
 TAG_FEATURE = "app.bsky.richtext.facet#tag"
 POST_COLUMNS = ["did", "rkey", "operation", "created_at", "text", "langs", "tags", "embed_type", "reply_parent_uri"]
 
@@ -147,3 +150,20 @@ def social_collection_counts_per_minute(spark: SparkSession, root: str) -> DataF
         F.sha2("value", 256).alias("_digest"),
     ).distinct()
     return window_counts(once, "capture_time", "1 minute", ["collection", "operation"])
+
+
+def current_follows(spark: SparkSession, root: str) -> DataFrame:
+    """Who follows whom now, each pair once (src, dst). The latest event of a follow decides; a delete ends it."""
+    v = F.col("_v")
+    subject = F.when(is_string(v, "$.commit.record.subject"), _get(v, "$.commit.record.subject"))
+    deleted = F.coalesce(F.col("operation") == F.lit("delete"), F.lit(False))
+    events = routed(spark, root).where((F.col("collection") == F.lit(FOLLOW)) & F.col("did").isNotNull() & F.col("rkey").isNotNull() & F.col("time_us").isNotNull())
+    events = events.select("did", "rkey", "time_us", deleted.alias("deleted"), subject.alias("subject"))
+    latest = latest_row_by_key(events, ["did", "rkey"], ["time_us", "deleted", "subject"], ["deleted", "subject"])
+    follows = latest.where(~F.col("deleted") & F.col("subject").isNotNull() & (F.col("did") != F.col("subject")))
+    return follows.select(F.col("did").alias("src"), F.col("subject").alias("dst")).distinct()
+
+
+def social_follow_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the social network with their followers and their influence in the graph of current follows."""
+    return influence(materialize(current_follows(spark, root), "follows"))
