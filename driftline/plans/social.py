@@ -4,6 +4,7 @@ tag counts, keyword tracking and recent posts."""
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from driftline.functions.json import parsed_object
 from driftline.functions.json_types import is_string
-from driftline.functions.text import fold, nfc, whole_word_pattern
+from driftline.functions.text import fold, strip_all_whitespace
 from driftline.functions.time import utc_floor
 from driftline.operators.influence import influence
 from driftline.operators.materialize import materialize
 from driftline.operators.tables import latest_row_by_key
+from driftline.operators.terms import term_finder
 from driftline.operators.windows import window_counts
+from driftline.plans import wiki
 from driftline.plans.wiki import keyword_copy
 from driftline.sources.tables import read_table
 
@@ -119,14 +122,24 @@ def social_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 def social_keyword_tracking(spark: SparkSession, root: str,
                             keywords: Sequence[str] = ("rain", "music", "café")) -> DataFrame:
     """Posts mentioning tracked terms as whole words (case-insensitive, NFC), one row per match."""
-    import unicodedata
-
-    rows = social_post_extract(spark, root).where(F.col("text").isNotNull()).withColumn("_folded", fold(F.col("text")))
-    hits = F.array(*[
-        F.when(F.col("_folded").rlike(whole_word_pattern(unicodedata.normalize("NFC", k).lower())), F.lit(k))
-        for k in keywords
-    ])
-    return rows.select("did", "rkey", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("keyword"), "text")
+    terms = spark.createDataFrame([(unicodedata.normalize("NFC", k).lower(), k) for k in keywords], "term string, label string")
+    rows = social_post_extract(spark, root).where(F.col("text").isNotNull())
+    return rows.select("did", "rkey", F.explode(term_finder(terms)(fold(F.col("text")))).alias("keyword"), "text")
+
+
+def page_mentions(posts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Which pages (title) the ``posts`` (text, created_at) mention as whole words, whatever the case; titles alike in it are one page."""
+    titles = pages.where(strip_all_whitespace(F.col("title")) != "").groupBy(fold(F.col("title")).alias("page")).agg(F.count(F.lit(1)).alias("changes"))
+    titles = materialize(titles, "page-titles")
+    find = term_finder(titles.select(F.col("page").alias("term"), F.col("page").alias("label")))
+    found = posts.where(F.col("text").isNotNull()).select("created_at", F.explode(find(fold(F.col("text")))).alias("page"))
+    mentioned = found.groupBy("page").agg(F.count(F.lit(1)).alias("posts"), F.min("created_at").alias("first_mention"))
+    return mentioned.join(titles, "page").select("page", "posts", "changes", "first_mention")
+
+
+def social_page_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """The recently changed wiki pages that social posts talk about, with the number of posts and changes."""
+    return page_mentions(search_documents(spark, root), wiki.wiki_search_documents(spark, root))
 
 
 def social_recent_posts(spark: SparkSession, root: str, as_of: str | dt.datetime = "2025-10-27 12:00:00",
