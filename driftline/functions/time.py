@@ -16,6 +16,10 @@ def local_text(ts: Column, zone: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
     return F.date_format(local_wall_clock(ts, zone), pattern)
 
 
+#: A date and time of ISO 8601 with its offset from UTC.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def utc_floor(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (UTC aligned)."""
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)) * F.lit(seconds))

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftline.functions.time import utc_date
 from driftline.operators import telemetry as tm
@@ -22,7 +23,7 @@ from driftline.operators.tables import latest_row_by_key, latest_values_by_key
 from driftline.operators.windows import in_recent_range, window_counts, with_bound_columns
 from driftline.session import new_work_dir
 from driftline.sinks import files as fsink
-from driftline.sinks.kv import text_fields
+from driftline.sinks.kv import decimal_text, text_fields, update_snapshot
 from driftline.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -134,21 +135,25 @@ KV_FIELDS = [
 
 def kv_snapshot(rows: DataFrame, prefix: str = "vehicle_tracking_refined:") -> DataFrame:
     latest = latest_row_by_key(rows, ["vehicle_id"], tm.LOG_ORDER, [c for c in tm.REFINED_COLUMNS if c != "vehicle_id"])
-    pairs = [(name, F.unix_millis("event_time") if col is None else F.col(col)) for name, col in KV_FIELDS]
+    special = {"TIMESTAMP": F.unix_millis("event_time"), "LATITUDE": decimal_text(F.col("latitude")), "LONGITUDE": decimal_text(F.col("longitude"))}
+    pairs = [(name, special[name] if name in special else F.col(col)) for name, col in KV_FIELDS]
     return latest.select(
         F.concat(F.lit(prefix), F.col("vehicle_id").cast("string")).alias("store_key"),
         text_fields(pairs).alias("fields"),
     )
 
 
-def fleet_kv_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One hash per vehicle holding its latest refined record as text fields."""
-    return kv_snapshot(tm.refined_rows(decoded(spark, root), with_log_time=True))
+def fleet_kv_snapshot(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """One hash per vehicle holding its latest refined record as text fields, stored at ``path``."""
+    snapshot = materialize(kv_snapshot(tm.refined_rows(decoded(spark, root), with_log_time=True)), "vehicle_hashes")
+    update_snapshot(snapshot, path or new_work_dir(spark, "vehicle_snapshot"))
+    return snapshot
 
 
 def fleet_vehicle_lag(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """Each position with the same vehicle's coordinates ``n`` records earlier in log order."""
-    rows = materialize(refined(spark, root, with_log_time=True), "refined_positions")
+    columns = list(dict.fromkeys([*tm.LOG_ORDER, "vehicle_id", "latitude", "longitude"]))
+    rows = materialize(refined(spark, root, with_log_time=True).select(*columns), "refined_positions")
     lagged = lag_in_key(rows, ["vehicle_id"], tm.LOG_ORDER, ["latitude", "longitude"], n, bucket=log_bucket())
     return lagged.select(*POS, "vehicle_id", "lag_latitude", "lag_longitude")
 
@@ -253,9 +258,14 @@ def write_archive(spark: SparkSession, root: str, path: str) -> None:
     fsink.write_hourly_archive(refined(spark, root), path, "event_time", "Europe/Zurich", 2000)
 
 
-def archive_folder_summary(spark: SparkSession, path: str) -> DataFrame:
+def archive_schema(rows: DataFrame) -> StructType:
+    """Columns of an archive of ``rows``. With them, an archive without any rows can be read too."""
+    return fsink.with_local_hour_folders(rows, "event_time", "Europe/Zurich").schema
+
+
+def archive_folder_summary(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows and files per ``year/month/day/hour`` folder of an archive."""
-    files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("_file"))
+    files = spark.read.schema(schema).parquet(path).select(F.col("_metadata.file_path").alias("_file"))
     return files.select(*fsink.folder_values(F.col("_file"), fsink.HOUR_FOLDERS), "_file").groupBy(
         *fsink.HOUR_FOLDERS
     ).agg(F.count(F.lit(1)).alias("records"), F.count_distinct("_file").alias("files"))
@@ -266,7 +276,7 @@ def fleet_hourly_archive(spark: SparkSession, root: str, path: str | None = None
     and report rows and files per folder."""
     path = path or new_work_dir(spark, "fleet_hourly_archive")
     write_archive(spark, root, path)
-    return archive_folder_summary(spark, path)
+    return archive_folder_summary(spark, path, archive_schema(refined(spark, root)))
 
 
 def archive_table_register(spark: SparkSession, root: str, path: str | None = None,
@@ -279,8 +289,7 @@ def archive_table_register(spark: SparkSession, root: str, path: str | None = No
     rows = refined(spark, root)
     cut = F.lit(dt.datetime(2025, 10, 26, tzinfo=UTC))
     fsink.write_hourly_archive(rows.where(F.col("event_time") < cut), path, "event_time")
-    schema = spark.read.parquet(path).schema
-    register_partitioned_table(spark, table, path, schema, fsink.HOUR_FOLDERS)
+    register_partitioned_table(spark, table, path, archive_schema(rows), fsink.HOUR_FOLDERS)
     fsink.write_hourly_archive(rows.where(~(F.col("event_time") < cut) | F.col("event_time").isNull()), path, "event_time")
     discover_partitions(spark, table)
     return spark.table(table).groupBy(*fsink.HOUR_FOLDERS).agg(F.count(F.lit(1)).alias("records"))
@@ -311,5 +320,6 @@ def fleet_position_points(spark: SparkSession, root: str, path: str | None = Non
     """Vehicle positions as time-series points, written to a table partitioned by the UTC day of their time."""
     path = path or new_work_dir(spark, "vehicle_position_points")
     points = position_points(refined(spark, root))
-    fsink.write_partitioned(points.withColumn("day", utc_date(F.col("time"))), path, ["day"])
-    return spark.read.parquet(path).select(*points.columns)
+    by_day = points.withColumn("day", utc_date(F.col("time")))
+    fsink.write_partitioned(by_day, path, ["day"])
+    return spark.read.schema(by_day.schema).parquet(path).select(*points.columns)

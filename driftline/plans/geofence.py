@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import inside_ring, outer_ring, ring_bounds
+from driftline.functions.time import utc_floor
 from driftline.operators import telemetry as tm
+from driftline.operators.grid import join_nearby
 from driftline.operators.materialize import materialize
 from driftline.operators.sequence import lag_in_key
 from driftline.operators.tables import apply_changes, latest_row_by_key
 from driftline.plans import fleet
 from driftline.plans.drivers import text_tile
+from driftline.session import new_work_dir
 from driftline.sources.tables import read_table
 
 SHIPMENT_COLUMNS = ["shipment_id", "vehicle_id", "target_wkt", "create_ts", "update_ts"]
@@ -45,14 +48,16 @@ def vehicle_target_polygons(spark: SparkSession, root: str) -> DataFrame:
     return target_polygons(shipment_current(spark, root))
 
 
-def first_valid_fence(polygons: DataFrame) -> DataFrame:
+def with_rings(shipments: DataFrame) -> DataFrame:
+    """``shipments`` with the parsed outer ``ring`` of their polygon, null if it is not valid."""
+    return shipments.withColumn("ring", outer_ring(F.col("target_wkt")))
+
+
+def first_valid_fence(shipments: DataFrame) -> DataFrame:
     """Per vehicle, the parsed outer ring of the valid polygon with the lowest shipment id."""
-    parsed = F.transform("targets", lambda t: F.struct(t["shipment_id"].alias("shipment_id"), outer_ring(t["target_wkt"]).alias("ring")))
-    first = F.try_element_at(F.filter(parsed, lambda t: t["ring"].isNotNull()), F.lit(1))
-    return polygons.select("vehicle_id", first.alias("_f")).where(F.col("_f").isNotNull()).select(
-        "vehicle_id", F.col("_f.shipment_id").alias("shipment_id"), F.col("_f.ring").alias("ring"),
-        ring_bounds(F.col("_f.ring")).alias("bounds"),
-    )
+    valid = with_rings(shipments).where(F.col("vehicle_id").isNotNull() & F.col("ring").isNotNull())
+    first = valid.groupBy("vehicle_id").agg(F.min("shipment_id").alias("shipment_id"), F.min_by("ring", "shipment_id").alias("ring"))
+    return first.withColumn("bounds", ring_bounds(F.col("ring")))
 
 
 def fence_status(positions: DataFrame, fences: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def fence_status(positions: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def status_rows(spark: SparkSession, root: str) -> DataFrame:
-    fences = first_valid_fence(vehicle_target_polygons(spark, root))
+    fences = first_valid_fence(shipment_current(spark, root))
     return fence_status(fleet.refined(spark, root, with_log_time=True), fences)
 
 
@@ -130,3 +135,25 @@ def first_arrivals(shipments: DataFrame, positions: DataFrame) -> DataFrame:
 def shipment_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """When each current shipment first reached its destination, and how long after it was created."""
     return first_arrivals(shipment_current(spark, root), tm.refined_rows(fleet.decoded(spark, root)))
+
+
+def area_traffic(shipments: DataFrame, positions: DataFrame) -> DataFrame:
+    """Positions inside the polygon of each of the ``shipments``, by hour: their number, and the vehicles they come from."""
+    areas = with_rings(shipments).where(F.col("ring").isNotNull()).select(
+        "shipment_id", F.col("vehicle_id").alias("own"), "ring", ring_bounds(F.col("ring")).alias("bounds"))
+    located = positions.where(F.col("event_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "vehicle_id", utc_floor(F.col("event_time"), 3600).alias("hour_start"), "latitude", "longitude")
+    within = inside_ring(F.col("longitude"), F.col("latitude"), F.col("ring"), F.col("bounds"))
+    inside = join_nearby(located, areas, "longitude", "latitude", "bounds", within)
+    # Counting per vehicle first leaves few rows, even of a vehicle that stands in an area all day.
+    visits = inside.groupBy("shipment_id", "hour_start", "vehicle_id", "own").agg(F.count(F.lit(1)).alias("n"))
+    return visits.groupBy("shipment_id", "hour_start").agg(
+        F.sum("n").alias("positions"), F.count("vehicle_id").alias("vehicles"),
+        F.bool_or(F.coalesce(F.col("vehicle_id") == F.col("own"), F.lit(False))).alias("own_vehicle"))
+
+
+def destination_traffic(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How busy each current shipment's destination is, hour by hour. Shipments without a valid polygon are written to ``path``."""
+    shipments = materialize(shipment_current(spark, root), "current_shipments")
+    with_rings(shipments).where(F.col("ring").isNull()).drop("ring").write.mode("append").parquet(path or new_work_dir(spark, "invalid_destinations"))
+    return area_traffic(shipments, fleet.refined(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftline.functions.json import parsed_object
 from driftline.functions.json_types import is_string
 from driftline.functions.text import fold, strip_all_whitespace
-from driftline.functions.time import utc_floor
+from driftline.functions.time import ISO_TIME, utc_floor
 from driftline.operators.influence import influence
 from driftline.operators.materialize import materialize
 from driftline.operators.tables import latest_row_by_key
@@ -79,10 +79,11 @@ def _tags(v):
 def posts(spark: SparkSession, root: str) -> DataFrame:
     """Created or updated posts with text, languages, hashtags, embed type and reply target."""
     v = F.col("_v")
+    created = _get(v, "$.commit.record.createdAt")
     rows = routed(spark, root).where((F.col("collection") == F.lit(POST)) & F.col("operation").isin("create", "update"))
     return rows.select(
         "did", "rkey", "operation", "time_us",
-        F.try_to_timestamp(_get(v, "$.commit.record.createdAt")).alias("created_at"),
+        F.when(created.rlike(ISO_TIME), F.try_to_timestamp(created)).alias("created_at"),
         _get(v, "$.commit.record.text").alias("text"),
         _get(v, "$.commit.record.langs", "array<string>").alias("langs"),
         _tags(v).alias("tags"),
@@ -97,7 +98,7 @@ def social_post_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_documents(spark: SparkSession, root: str) -> DataFrame:
-    rows = posts(spark, root).withColumn(
+    rows = posts(spark, root).where(F.col("did").isNotNull() & F.col("rkey").isNotNull()).withColumn(
         "doc_id", F.concat(F.lit("at://"), F.col("did"), F.lit("/app.bsky.feed.post/"), F.col("rkey"))
     )
     latest = latest_row_by_key(rows, ["doc_id"], ["time_us", "created_at", "text"], ["created_at", "text", "langs", "tags"])
