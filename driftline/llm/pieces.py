@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,36 @@ from pyspark.sql import functions as F
 from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
+from .blocks import by_size
+
 SPACE = "▁"
-#: By vocabulary: ids of words met before, and which pieces may follow each other. Each Python worker has its own and empties it when full.
-CACHED_WORDS = 300_000
-_words: dict[int, tuple[dict[str, tuple[int, ...]], dict[int, bool]]] = {}
+#: How many words and pairs of pieces a Python worker remembers at least; twice as many at most.
+CACHED_WORDS, CACHED_PAIRS = 100_000, 200_000
+NEVER = float("-inf")
+
+
+class Recent(dict):
+    """Remembers the last ``size`` results and those used since; what has not been used for longer is forgotten."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is not None:
+            self.add(key, value)
+        return value
+
+    def add(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
+#: By vocabulary: ids of words met before, and which pieces may follow each other.
+_seen: dict[int, tuple[Recent, Recent]] = {}
 
 
 def default_model() -> str:
@@ -40,6 +67,7 @@ class Vocabulary:
     def __init__(self, pieces: dict[str, int], scores: list[float], byte_ids: list[int], unknown: int = 0, merges: bool = True):
         self.pieces, self.scores, self.byte_ids, self.unknown, self.merges = pieces, scores, byte_ids, unknown, merges
         self.names = {i: p for p, i in pieces.items()}
+        self._merges: dict[int, tuple | None] = {}
         self.longest = max(map(len, pieces), default=1)
         self.lowest = min(scores, default=0.0) - 10.0
         #: Pieces letter by letter; a piece's id stands under the empty key where it ends.
@@ -64,17 +92,51 @@ class Vocabulary:
         merges = all(s == int(s) for s in scores)
         return cls({model.id_to_piece(i): i for i in plain}, scores, found, model.unk_id(), merges)
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` after all merges, best score first, then from the left."""
-        parts = list(text)
+    def merges_of(self, piece: int) -> tuple[list[float], list[str], list[str]] | None:
+        """The scores of the merges that build a piece from its letters, and its first and last part before each of them and at the end.
+
+        None if merging does not lead to the piece.
+        """
+        if piece not in self._merges:
+            parts, steps = list(self.names[piece]), []
+            firsts, lasts = [parts[0]], [parts[-1]]
+            while len(parts) > 1:
+                score, at = max((self.scores[self.pieces[a + b]], -i) if a + b in self.pieces else (NEVER, 0)
+                                for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+                if score == NEVER:
+                    break
+                parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+                steps.append(score)
+                firsts.append(parts[0])
+                lasts.append(parts[-1])
+            self._merges[piece] = ([*steps, NEVER], firsts, lasts) if len(parts) == 1 else None
+        return self._merges[piece]
+
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two pieces gives back just these two.
+
+        Both are built side by side, best score first and then from the left, until a merge across their boundary would come first.
+        """
+        a, b = self.merges_of(left), self.merges_of(right)
+        if a is None or b is None:
+            return False
+        (ours, _, lasts), (theirs, firsts, _) = a, b
+        i = j = 0
         while True:
-            best = max(((self.scores[self.pieces[a + b]], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.pieces), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            joined = self.pieces.get(lasts[i] + firsts[j])
+            across = NEVER if joined is None else self.scores[joined]
+            last, first = lasts[i], firsts[j]
+            while lasts[i] is last and firsts[j] is first:
+                if across > ours[i] and across >= theirs[j]:
+                    return False
+                if ours[i] == theirs[j] == NEVER:
+                    return True
+                if ours[i] >= theirs[j]:
+                    i += 1
+                else:
+                    j += 1
 
-    def _paths(self, text: str, before: int, fits: dict[int, bool]) -> tuple[list[int], list[int]]:
+    def _paths(self, text: str, before: int, fits: Recent) -> tuple[list[int], list[int]]:
         """For each end position: length and id of the last piece on the best path. A character without a piece has a negative id."""
         n = len(text)
         size, ids, total = [0] * (n + 1), [before] * (n + 1), [0.0] * (n + 1)
@@ -91,10 +153,10 @@ class Vocabulary:
                 if piece is not None:
                     if self.merges:
                         if not size[end]:
-                            fit = last < 0 or piece < 0 or fits.get(last << 32 | piece)
+                            fit = last < 0 or piece < 0 or fits[last << 32 | piece]
                             if fit is None:
-                                a, b = self.names[last], self.names[piece]
-                                fit = fits[last << 32 | piece] = self.merged(a + b) == [a, b]
+                                fit = self.may_follow(last, piece)
+                                fits.add(last << 32 | piece, fit)
                             if fit:
                                 size[end], ids[end] = end - at, piece
                     else:
@@ -105,7 +167,7 @@ class Vocabulary:
                     break
         return size, ids
 
-    def search(self, text: str, fits: dict[int, bool]) -> list[int]:
+    def search(self, text: str, fits: Recent) -> list[int]:
         """Ids of ``text`` on the best path, looking at a few times the longest piece's length at once."""
         done, start, before, window = [], 0, -1, 8 * self.longest
         while start < len(text):
@@ -132,17 +194,15 @@ class Vocabulary:
         """Piece ids of a text; none for a null or empty one."""
         if not text:
             return []
-        (words, fits), out = _words.setdefault(self.key, ({}, {})), []
+        if self.key not in _seen:
+            _seen[self.key] = Recent(CACHED_WORDS), Recent(CACHED_PAIRS)
+        (words, fits), out = _seen[self.key], []
         for w in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            ids = words.get(w)
+            ids = words[w]
             if ids is None:
                 ids = tuple(i for p in self.search(w, fits) for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p))))
                 if len(w) <= 64:
-                    if len(words) >= CACHED_WORDS:
-                        words.clear()
-                    words[w] = ids
-                if len(fits) >= 4 * CACHED_WORDS:
-                    fits.clear()
+                    words.add(w, ids)
             out.extend(ids)
         return out
 
@@ -181,9 +241,20 @@ def text_of(ids: Column, model: str | None = None) -> Column:
     return decode(ids)
 
 
-def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+def encoded_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives back the text."""
     ship_package(spark)
-    docs = read_table(spark, root, "documents").select("doc_id", "text", piece_ids(F.col("text")).alias("ids"))
-    same = text_of(F.col("ids")) == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("restored"))
+    vocabulary = Vocabulary.load(model)
+    known = vocabulary.texts()
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        """Encode and decode in one step, so that the ids do not travel to Python again."""
+        for texts in batches:
+            for part in by_size([pd.DataFrame({"text": texts.fillna("")})]):
+                ids = [vocabulary.encode(t) for t in part.text]
+                same = [b"".join(map(known.__getitem__, i))[1:] == t.replace(SPACE, " ").encode() for i, t in zip(ids, part.text, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series([np.array(i, np.int32) for i in ids], dtype=object), "restored": same})
+
+    docs = read_table(spark, root, "documents").select("doc_id", both.asNondeterministic()("text").alias("p"))
+    return docs.select("doc_id", "p.ids", F.size("p.ids").alias("n_pieces"), "p.restored")
