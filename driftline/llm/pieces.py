@@ -70,16 +70,17 @@ class Vocabulary:
         self._merges: dict[int, tuple | None] = {}
         self.longest = max(map(len, pieces), default=1)
         self.lowest = min(scores, default=0.0) - 10.0
-        #: Pieces letter by letter; a piece's id stands under the empty key where it ends.
+        #: Pieces letter by letter: below each letter those that may follow, and the id of the piece that ends there.
         self.tree: dict = {}
         for p, i in pieces.items():
-            node = self.tree
-            for c in p:
-                node = node.setdefault(c, {})
-            node[""] = i
+            below = self.tree
+            for c in p[:-1]:
+                below = below.setdefault(c, [{}, None])[0]
+            below.setdefault(p[-1], [{}, None])[1] = i
         # No piece goes on past a space or a line break that follows other text, so all paths meet there.
         inside = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         self.words = re.compile(r"(?s).+" if inside else rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+        self.neighbours = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
         self.key = hash((tuple(pieces.items()), tuple(scores), merges))
 
     @classmethod
@@ -138,33 +139,31 @@ class Vocabulary:
 
     def _paths(self, text: str, before: int, fits: Recent) -> tuple[list[int], list[int]]:
         """For each end position: length and id of the last piece on the best path. A character without a piece has a negative id."""
-        n = len(text)
+        n, tree, merges = len(text), self.tree, self.merges
         size, ids, total = [0] * (n + 1), [before] * (n + 1), [0.0] * (n + 1)
         for at in range(n):
             if at and not size[at]:
                 continue
-            last, node, end = ids[at], self.tree, at
-            while end < n:
-                node = node.get(text[end])
+            last, below, end = ids[at], tree, at
+            while below and end < n:
+                below, piece = below.get(text[end], (None, None))
                 end += 1
-                piece = node.get("") if node else None
-                if piece is None and end == at + 1:
+                if piece is None:
+                    if end > at + 1:
+                        continue
                     piece = -1 - ord(text[at])
-                if piece is not None:
-                    if self.merges:
-                        if not size[end]:
-                            fit = last < 0 or piece < 0 or fits[last << 32 | piece]
-                            if fit is None:
-                                fit = self.may_follow(last, piece)
-                                fits.add(last << 32 | piece, fit)
-                            if fit:
-                                size[end], ids[end] = end - at, piece
-                    else:
-                        score = total[at] + (self.scores[piece] if piece >= 0 else self.lowest)
-                        if not size[end] or score > total[end]:
-                            size[end], ids[end], total[end] = end - at, piece, score
-                if not node:
-                    break
+                if merges:
+                    if not size[end]:
+                        fit = last < 0 or piece < 0 or fits[last << 32 | piece]
+                        if fit is None:
+                            fit = self.may_follow(last, piece)
+                            fits.add(last << 32 | piece, fit)
+                        if fit:
+                            size[end], ids[end] = end - at, piece
+                else:
+                    score = total[at] + (self.scores[piece] if piece >= 0 else self.lowest)
+                    if not size[end] or score > total[end]:
+                        size[end], ids[end], total[end] = end - at, piece, score
         return size, ids
 
     def search(self, text: str, fits: Recent) -> list[int]:
@@ -199,13 +198,23 @@ class Vocabulary:
         (words, fits), out = _seen[self.key], []
         for w in self.words.findall(SPACE + text.replace(" ", SPACE)):
             ids = words[w]
-            if ids is None:
-                ids = tuple(i for p in self.search(w, fits) for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p))))
-                if len(w) <= 64:
-                    words.add(w, ids)
+            if ids is None and len(w) > 1 and w[-2:] not in self.neighbours:
+                # No piece holds the last two characters, so all paths meet between them: a word is known with any sign behind it.
+                ids = self._known(w[:-1], words, fits) + self._known(w[-1], words, fits)
+            elif ids is None:
+                ids = self._known(w, words, fits)
             out.extend(ids)
         return out
 
+    def _known(self, w: str, words: Recent, fits: Recent) -> tuple[int, ...]:
+        """Ids of a word, searched for unless it was met lately."""
+        ids = words[w]
+        if ids is None:
+            ids = tuple(i for p in self.search(w, fits) for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p))))
+            if len(w) <= 64:
+                words.add(w, ids)
+        return ids
+
     def _spelled(self, char: str) -> list[int]:
         return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [self.unknown]
 
