@@ -29,7 +29,7 @@ from .phrase_trie import BREAK, ID_BITS, PhraseTrie, WordIds
 #: Breaks between pieces (punctuation and line ends) become line ends, tabs spaces, and A-Z lower case.
 PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 10 + b" abcdefghijklmnopqrstuvwxyz")
 #: Different words that a task numbers, and their bytes, before it starts anew. A step adds STEP words at most.
-MOST_WORDS, WORD_BYTES, STEP = 1 << ID_BITS - 1, 32_000_000, 500_000
+MOST_WORDS, WORD_BYTES, STEP = 1 << ID_BITS - 1, 32_000_000, 1_000_000
 LONGEST = 4
 
 
@@ -55,7 +55,7 @@ def phrase_runs(docs: DataFrame, lengths: Sequence[int], words: KeyFilter | None
             if len(phrases):
                 yield pd.DataFrame({"lang": lang, "phrase": b"\n".join(phrases.tolist()).decode(errors="replace").split("\n"), "n": counts})
 
-        for b in by_size(batches):
+        for b in by_size(batches, 5_000_000):
             for lang, texts in b.groupby("lang").text:
                 data = "\n".join(texts).encode().translate(PLAIN).replace(b"\n", b" \n ")
                 found = list(filter(None, data.split(b" ")))
