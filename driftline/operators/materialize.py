@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame
 from driftline.session import new_work_dir
 
 
+_MADE: set[str] = set()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read it back."""
     if df.isStreaming:
         return df
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    _MADE.add(df.sparkSession._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath())
     return df.sparkSession.read.parquet(path)
 
 
 def discard(df: DataFrame) -> None:
-    """Delete the files of a table that ``materialize`` wrote in this run, once nothing reads it any more."""
+    """Delete the files of a table that ``materialize`` wrote in this run, once nothing reads it any more. Other tables stay."""
     spark = df.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(df.inputFiles()[0]).getParent()
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(df.inputFiles()[0]).getParent()
+    if folder.toUri().getPath() in _MADE:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _MADE.remove(folder.toUri().getPath())
