@@ -21,6 +21,7 @@ from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
 from .cuckoo import CuckooFilter, filter_of
+from .rows import packed, unpacked, version
 
 MIN_KEY_LENGTH = 10
 KEYS_PER_SHARD = 200_000
@@ -34,7 +35,7 @@ def line_key(line: Column) -> Column:
 
 @dataclass
 class LineIndex:
-    """``references``: key, doc_id, lines (positions). ``filters``: shard, slots. ``shards`` stays fixed for an index."""
+    """``references``: key, doc_id, version of its text, lines (positions). ``filters``: shard, slots. ``shards`` stays fixed for an index."""
 
     references: DataFrame
     filters: DataFrame
@@ -43,9 +44,9 @@ class LineIndex:
 
 def _references(docs: DataFrame) -> DataFrame:
     """One row per document and line key, with the positions of its lines. A digest of 128 bits stands for the key."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("at", "line"))
-    keyed = lines.select("doc_id", "at", line_key(F.col("line")).alias("k")).where(F.char_length("k") >= MIN_KEY_LENGTH)
-    return keyed.select("doc_id", "at", F.unhex(F.md5("k")).alias("key")).groupBy("key", "doc_id").agg(F.collect_list("at").alias("lines"))
+    lines = docs.select("doc_id", version(F.col("text")).alias("version"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("at", "line"))
+    keyed = lines.select("doc_id", "version", "at", line_key(F.col("line")).alias("k")).where(F.char_length("k") >= MIN_KEY_LENGTH)
+    return keyed.select("doc_id", "version", "at", F.unhex(F.md5("k")).alias("key")).groupBy("key", "doc_id", "version").agg(F.collect_list("at").alias("lines"))
 
 
 def _shard(shards: int) -> Column:
@@ -112,22 +113,23 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
-    """doc_id and positions (``dropped``) of the lines that an earlier document, by id, holds too."""
+    """doc_id, version and positions (``dropped``) of the lines that an earlier document, by id, holds too."""
     shared = index.references.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
     later = index.references.join(shared.select("key", "first"), "key").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("dropped"))
+    return later.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("lines")).alias("dropped"))
 
 
 def drop_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` with the lines at the given positions taken out of ``text``.
 
-    All other columns stay. ``n_lines`` and ``n_dropped`` are added; a null or empty text is one empty line.
+    All other columns stay. ``n_lines`` and ``n_dropped`` are added, or replaced if there are such columns. A
+    null or empty text is one empty line and stays as it is. Of rows with one doc_id, each loses only lines of its own text.
     """
 
     @F.pandas_udf("string")
     def keep(texts: pd.Series, gone: pd.Series) -> pd.Series:
         def one(text, at):
-            if at is None or not len(at):
+            if text is None or at is None or not len(at):
                 return text
             at = set(at)
             return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in at)
@@ -136,9 +138,9 @@ def drop_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     n_lines = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
-    return (docs.join(dropped.withColumnRenamed("dropped", "_dropped"), "doc_id", "left")
-            .withColumns({"text": keep(text, "_dropped"), "n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")})
-            .drop("_dropped"))
+    rows = packed(docs).withColumn("version", version(F.col("text"))).join(dropped, ["doc_id", "version"], "left")
+    n_dropped = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long")
+    return unpacked(rows, docs.columns, {"text": keep("text", "dropped"), "n_lines": n_lines.cast("long"), "n_dropped": n_dropped})
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -150,4 +152,4 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: lines before, lines dropped as repeats of another document, and a digest of the text that stays."""
     kept = dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -68,7 +68,7 @@ def pack(docs: DataFrame, buckets: int = 16, budget: int = 65_536) -> DataFrame:
     sized = materialize(docs.select("doc_id", F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(1)).cast("long").alias("n_tokens")), "lengths")
     histogram = sized.groupBy(rounded_up(F.col("n_tokens"), budget).alias("length")).count().orderBy("length").collect()
     if not histogram:
-        return sized.select("*", *[F.lit(0).cast("long").alias(c) for c in ("padded_length", "batch", "slot")])
+        return sized.select("*", *[F.lit(0).cast(kind).alias(c) for c, kind in (("padded_length", "long"), ("batch", "string"), ("slot", "long"))])
     bounds = bucket_bounds(np.array([r.length for r in histogram]), np.array([r["count"] for r in histogram]), buckets, budget)
     shards = 1 + sum(r["count"] for r in histogram) // DOCS_PER_SHARD
     bound = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("n_tokens")), 1).cast("long")

@@ -17,7 +17,8 @@ from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
 from .anchors import SPAN_BASE, mixed, rolling
-from .repeats import covered, repeated_windows
+from .repeats import DOCUMENT, covered, repeated_windows
+from .rows import packed, unpacked, version
 
 
 def word_hashes(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,7 @@ def repeated_in(excerpts: list[bytes], window: int) -> list[np.ndarray]:
 
 
 def repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
-    """``doc_id`` and ``spans`` of the windows of ``window`` words that start anywhere else, in the same text or another."""
+    """``doc_id``, ``version`` and ``spans`` of the windows of ``window`` words that start anywhere else, in the same text or another."""
     ship_package(docs.sparkSession)
     return repeated_windows(docs, word_hashes, _cut, lambda e: repeated_in(e, window), window, block=max(1, window // 4))
 
@@ -64,7 +65,8 @@ def remove_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """``docs`` (doc_id, text) with ``kept``: ``n_words``, ``n_removed`` and the remaining ``words``, joined by one space.
 
     Every word that a repeated window covers goes, in all copies. A null text has no words; a
-    text without a doc_id is neither searched nor changed.
+    text without a doc_id is neither searched nor changed. Rows with one doc_id are searched
+    each with its own text. A column ``kept`` in ``docs`` is replaced; all others stay.
     """
 
     @F.pandas_udf("n_words long, n_removed long, words string")
@@ -79,7 +81,8 @@ def remove_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             out.append((len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "words"])
 
-    return docs.join(repeated_passages(docs, window), "doc_id", "left").withColumn("kept", strip("text", "spans")).drop("spans")
+    rows = packed(docs).withColumn("version", version(F.col("text"))).join(repeated_passages(docs, window), DOCUMENT, "left")
+    return unpacked(rows, docs.columns, {"kept": strip("text", "spans")})
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

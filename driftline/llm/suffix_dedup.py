@@ -2,9 +2,9 @@
 
 Sorting every suffix of the corpus would move each byte many times over. Here only suffixes
 that may repeat are sorted: ``repeats`` starts one at each anchor, a position that equal
-passages share by their content. The suffixes go to range partitions by their leading block,
-with splitters that Spark samples, so equal ones are never apart. Each partition sorts by eight
-bytes at a time and only goes on with suffixes that are still tied.
+passages share by their content. Suffixes with an equal anchor meet in one task, or in pairs of
+blocks where there are very many, so equal ones are never apart. A task sorts by eight bytes at
+a time and only goes on with suffixes that are still tied.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
 from .anchors import mixed
-from .repeats import as_runs, covered, repeated_windows
+from .repeats import DOCUMENT, as_runs, covered, repeated_windows
+from .rows import packed, unpacked, version
 
 KEY = 8
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -67,7 +68,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
 
     Every byte that a repeated sequence of ``window`` bytes covers goes, in all copies, and
     ``n_spans`` counts the stretches removed. What stays may not be valid UTF-8. A null text is
-    empty; a text without a doc_id is neither searched nor changed.
+    empty; a text without a doc_id is neither searched nor changed. Rows with one doc_id are
+    searched each with its own text. A column ``kept`` in ``docs`` is replaced; all others stay.
     """
     ship_package(docs.sparkSession)
     found = repeated_windows(docs, byte_hashes, _cut, lambda e: repeated_in(e, window), window, block=max(1, window // 6))
@@ -84,7 +86,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             out.append((len(data), int(gone.sum()), len(as_runs(gone)[0]), np.frombuffer(data, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "bytes"])
 
-    return docs.join(found, "doc_id", "left").withColumn("kept", strip("text", "spans")).drop("spans")
+    rows = packed(docs).withColumn("version", version(F.col("text"))).join(found, DOCUMENT, "left")
+    return unpacked(rows, docs.columns, {"kept": strip("text", "spans")})
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

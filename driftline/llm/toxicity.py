@@ -64,7 +64,7 @@ class Lexicon:
 
     def passages(self, words: list[str]) -> list[tuple[int, int, float]]:
         """All maximal-scoring segments as (first word, last word, score), in one pass."""
-        found: list[list[float]] = []  # first, last, score before it, score with it
+        found: list[list[float]] = []  # first, last, score before it, score with it, nearest earlier one with a lower score before it
         total, at = 0.0, 0
         for i, w in enumerate(words):
             gain = self.gain(w)
@@ -72,17 +72,17 @@ class Lexicon:
                 continue
             before = total + (i - at) * self.other_words
             total, at = before + gain, i + 1
-            new = [i, i, before, total]
+            new, k = [i, i, before, total], len(found) - 1
             while True:
-                k = len(found) - 1
                 while k >= 0 and found[k][2] >= new[2]:
-                    k -= 1
+                    k = found[k][4]
                 if k < 0 or found[k][3] >= new[3]:
                     break
-                new = [found[k][0], i, found[k][2], total]
+                new, earlier = [found[k][0], i, found[k][2], total], found[k][4]
                 del found[k:]
-            found.append(new)
-        return [(int(a), int(b), high - low) for a, b, low, high in found]
+                k = earlier
+            found.append([*new, k])
+        return [(int(a), int(b), high - low) for a, b, low, high, _ in found]
 
     def score(self, words: list[str]) -> tuple[float, list[tuple[int, int, float]]]:
         """The text's score, and its passages that clean text of this length would rarely hold."""

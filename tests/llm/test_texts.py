@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.llm import line_dedup, packing, repeats, simhash_dedup, substring_dedup, suffix_dedup
 from driftline.llm.language import fit_filters, language
-from driftline.llm.toxicity import fit_lexicon, toxicity
+from driftline.llm.toxicity import Lexicon, fit_lexicon, toxicity
 
 DOCS = "doc_id long, text string, dropped string, n string"
 
@@ -56,8 +56,9 @@ def test_repeated_passages_go_from_all_copies(docs, together, monkeypatch):
 
 def test_repeated_bytes_go_from_all_copies(docs):
     texts = [(t or "").encode() for _, t, *_ in made_up_docs()]
-    want = {i: (len(t), sum(g), bytes(w for w, x in zip(t, g, strict=True) if not x)) for (i, *_), t, g in zip(made_up_docs(), texts, covered(texts, 200), strict=True)}
-    got = {r.doc_id: (r.kept.n_bytes, r.kept.n_removed, bytes(r.kept.bytes)) for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
+    stretches = lambda gone: sum(x and not before for before, x in zip([False, *gone], gone, strict=False))
+    want = {i: (len(t), sum(g), stretches(g), bytes(w for w, x in zip(t, g, strict=True) if not x)) for (i, *_), t, g in zip(made_up_docs(), texts, covered(texts, 200), strict=True)}
+    got = {r.doc_id: (r.kept.n_bytes, r.kept.n_removed, r.kept.n_spans, bytes(r.kept.bytes)) for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
     assert got == want
 
 
@@ -68,11 +69,11 @@ def without_repeated_lines(docs):
         for line in (t or "").split("\n"):
             held[key(line)].add(i)
     keep = lambda i, line: len(key(line)) < 10 or min(held[key(line)]) == i
-    return {i: "\n".join(x for x in (t or "").split("\n") if keep(i, x)) for i, t, *_ in docs}
+    return {i: t and "\n".join(x for x in t.split("\n") if keep(i, x)) for i, t, *_ in docs}
 
 
 def test_a_repeated_line_stays_in_its_first_document(docs):
-    kept = line_dedup.dedup_lines(docs.drop("dropped"))
+    kept = line_dedup.dedup_lines(docs)
     assert {r.doc_id: r.text for r in kept.collect()} == without_repeated_lines(made_up_docs())
 
 
@@ -85,7 +86,7 @@ def test_lines_come_back_when_their_first_document_is_removed(spark, docs):
     gone = [r for r in rows if r[0] % 3 == 0]
     index = line_dedup.remove_documents(index, spark.createDataFrame(gone, DOCS))
     left = [r for r in rows if r[0] % 3]
-    kept = line_dedup.drop_lines(spark.createDataFrame(left, DOCS).drop("dropped"), line_dedup.repeated_lines(index))
+    kept = line_dedup.drop_lines(spark.createDataFrame(left, DOCS), line_dedup.repeated_lines(index))
     assert {r.doc_id: r.text for r in kept.collect()} == without_repeated_lines(left)
 
 
@@ -133,6 +134,31 @@ def test_a_row_delivered_twice_is_kept_once_and_whole(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter({(1, twice): 1, (3, other): 1, (4, newer): 1, (None, "no id"): 2})
 
 
+def test_each_text_of_an_id_keeps_what_occurs_nowhere_else(spark):
+    """The rows are made up: one id comes with two texts, and other columns have names that the operators use as well."""
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage, own, line = text(40), text(40), text(8)
+    rows = [(1, f"{line}\n{text(9)}"), (2, passage), (4, f"{line}\nshort\n{passage} {text(3)}"), (4, f"{own}\n{text(9)}\nshort"), (5, None), (6, "")]
+    extra = ["spans", "kept", "n_lines", "n_dropped", "_dropped", "dropped", "version", "rest", "_text", "_copy", "fp", "n_chars"]
+    docs = spark.createDataFrame([(i, t, *[7] * len(extra)) for i, t in rows], "doc_id long, text string, " + ", ".join(f"{c} long" for c in extra))
+
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    without_line = [(i, t.replace(line + "\n", "") if i == 4 else t) for i, t in rows]
+    assert Counter((r.doc_id, r.text) for r in lines.collect()) == Counter(without_line)
+    unique = corpus_pipeline.drop_near_duplicates(spark, lines, "")
+    passages = corpus_pipeline.drop_repeated_passages(spark, unique, "").collect()
+    gone = {t: " ".join(t.replace(passage, "").split()) for _, t in without_line if t and passage in t}
+    assert {(r.doc_id, r.text) for r in passages} == {(i, gone.get(t, t)) for i, t in without_line if i != 6}  # the null text stands for both without words
+    assert passages[0].asDict().keys() == set(docs.columns)
+    assert all(r[c] == 7 for r in passages for c in extra[:-1])
+    assert all(r.n_chars == (7 if (r.doc_id, r.text) in rows else len(r.text)) for r in passages)
+    assert {r.doc_id: r.kept.n_removed for r in suffix_dedup.remove_repeated_bytes(docs.where("doc_id != 2")).collect()} == {1: 0, 4: 0, 5: 0, 6: 0}
+    assert corpus_pipeline.pack(spark, unique, "").count() == unique.count()
+
+
 def test_batches_keep_to_the_budget_and_waste_little(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([0, None, 1, rng.randint(1, 300), rng.randint(1, 3000)])) for i in range(2000)] + [(None, 5), (3, 90_000)]
@@ -166,6 +192,27 @@ def test_bucket_bounds_are_optimal():
     assert padded(packing.bucket_bounds(lengths, counts, 3)) == best
 
 
+def test_passages_are_the_best_segments_of_what_better_ones_leave():
+    """Against a plain restatement: take the best segment, then go on to its left and right."""
+
+    class Weights(Lexicon):
+        def gain(self, word):
+            return float(word) if word else None
+
+    def best(scores, at=0):
+        found = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        if not found or max(found)[0] <= 0:
+            return []
+        _, i, j = max(found)
+        return best(scores[:i], at) + [(at + i, at + j - 1)] + best(scores[j:], at + j)
+
+    rng = random.Random(12)
+    lexicon = Weights()
+    for _ in range(60):
+        words = [str(rng.uniform(0.1, 3) * -lexicon.other_words) if rng.random() < 0.4 else "" for _ in range(rng.randint(0, 30))]
+        assert [(a, b) for a, b, _ in lexicon.passages(words)] == best([float(w or lexicon.other_words) for w in words])
+
+
 def test_toxic_texts_score_high(spark):
     rng = random.Random(3)
     clean = lambda n: " ".join(rng.choices(["alpha", "beta", "gamma", "delta", "river", "stone", "cloud"], k=n))
@@ -224,3 +271,4 @@ def test_empty_tables_give_empty_results(spark):
     assert line_dedup.dedup_lines(none).count() == 0
     assert simhash_dedup.near_duplicates(none).count() == 0
     assert packing.pack_documents(none).count() == 0
+    assert dict(packing.pack_documents(none).dtypes)["batch"] == "string"
