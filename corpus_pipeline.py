@@ -6,10 +6,11 @@ Each stage takes what the one before it kept, and all but the last return the co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import line_dedup, packing, simhash_dedup, substring_dedup
+from driftline.llm.rows import packed, unpacked
 from driftline.llm.toxicity import fit_lexicon, toxicity
 from driftline.operators.materialize import materialize
 from driftline.session import ship_package
@@ -18,8 +19,12 @@ from driftline.sources.tables import read_table
 TOXIC = 0.7
 
 
-def _with_text(docs: DataFrame, text) -> DataFrame:
-    return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
+def _with_text(rows: DataFrame, columns: list[str], changed: Column, text: Column) -> DataFrame:
+    """The documents' columns of packed ``rows``, with the new text and its length where it ``changed``."""
+    new = {"text": F.when(changed, text).otherwise(F.col("text"))}
+    if "n_chars" in columns:
+        new["n_chars"] = F.when(changed, F.char_length(text).cast("long")).otherwise(F.col("rest.n_chars"))
+    return unpacked(rows, columns, new)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,19 +36,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the lines that a document with a smaller id holds too."""
-    kept = line_dedup.dedup_lines(docs)
-    return _with_text(kept, F.col("text")).select(docs.columns)
+    return _with_text(line_dedup.dedup_lines(packed(docs)), docs.columns, F.col("n_dropped") > 0, F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near duplicates: one with the smallest id."""
-    return simhash_dedup.without_near_duplicates(docs, shingle=4, max_distance=4)
+    return unpacked(simhash_dedup.without_near_duplicates(packed(docs), shingle=4, max_distance=4), docs.columns, {})
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages of 35 words or more that occur again; other texts keep their white space."""
-    kept = substring_dedup.remove_passages(docs)
-    return _with_text(kept, F.when(F.col("kept.n_removed") > 0, F.col("kept.words")).otherwise(F.col("text"))).select(docs.columns)
+    return _with_text(substring_dedup.remove_passages(packed(docs)), docs.columns, F.col("kept.n_removed") > 0, F.col("kept.words"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
