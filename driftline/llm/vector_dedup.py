@@ -1,9 +1,9 @@
 """Links between embeddings of high cosine, by an epsilon grid order join.
 
 Unit vectors with a high cosine lie within a small distance epsilon. The vectors are sorted by
-the epsilon-wide grid cells of their leading principal components and cut into blocks. The join
-starts from pairs of long intervals of this order and halves them again and again, dropping each
-pair whose bounds are further apart than epsilon. Only the pairs of blocks left are compared.
+the epsilon-wide grid cells of their leading principal components and cut into blocks. Each task
+reads two long intervals of this order from the stored blocks and compares those pairs of blocks
+whose bounds come within epsilon. No vector is shuffled for that, however many pairs there are.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
     def leading(rows: pd.Series) -> pd.Series:
         return pd.Series(list(unit_rows(rows) @ axes), dtype=object)
 
+    kind = "f4" if "float" in dict(vectors.dtypes)["embedding"] else "f8"
+
     def cut(batches):
         part, n, held = TaskContext.get().partitionId(), 0, None
         for b in [*batches, None]:
@@ -41,7 +43,7 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
                 rows, held = held.iloc[:BLOCK], held.iloc[BLOCK:]
                 at = np.stack(rows["at"])
                 yield pd.DataFrame({"node": [part << 20 | n], "ids": [rows.vec_id.to_numpy()], "copies": [rows.copies.to_numpy()],
-                                    "data": [unit_rows(rows.embedding).tobytes()], "low": [at.min(0)], "high": [at.max(0)]})
+                                    "data": [np.stack(rows.embedding).astype(kind).tobytes()], "low": [at.min(0)], "high": [at.max(0)]})
                 n += 1
 
     cell = F.transform("at", lambda x: F.floor(x / epsilon))
@@ -52,25 +54,21 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
 
 
 def _near_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs of nodes (a <= b) whose bounds come within ``epsilon``, from the whole order down to single blocks."""
-    level = blocks.select("node", "low", "high")
-    levels = [level]
-    bound = lambda of, name: F.array(*[of(F.col(name)[i]) for i in range(LEADING)]).alias(name)
-    top = level.agg(F.max("node")).first()[0] or 0
-    while top:
-        # A step above the blocks of one partition, each node takes in eight.
-        shift = 20 if len(levels) == 1 else 3
-        level = level.groupBy(F.shiftright("node", shift).alias("node")).agg(bound(F.min, "low"), bound(F.max, "high"))
-        levels.append(level)
-        top >>= shift
+    """Pairs of blocks (a_node <= b_node) whose bounds come within ``epsilon``, each with the columns of both."""
+    side = lambda s: blocks.select(*[F.col(c).alias(f"{s}_{c}") for c in blocks.columns]).hint("shuffle_replicate_nl")
     apart = [F.greatest(F.col("a_low")[i] - F.col("b_high")[i], F.col("b_low")[i] - F.col("a_high")[i], F.lit(0.0)) for i in range(LEADING)]
-    gap = sum(x * x for x in apart)
-    pairs = levels[-1].select(F.col("node").alias("a"), F.col("node").alias("b"))
-    for i, level in reversed(list(enumerate(levels[:-1]))):
-        up = F.shiftright("node", 20 if i == 0 else 3)
-        side = lambda s: level.select(up.alias(s), F.col("node").alias(s + "_node"), F.col("low").alias(s + "_low"), F.col("high").alias(s + "_high"))
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where("a_node <= b_node").where(gap <= epsilon**2).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-    return pairs
+    near = (F.col("a_node") <= F.col("b_node")) & (sum(x * x for x in apart) <= epsilon**2)
+    return side("a").join(side("b"), near).drop("a_low", "a_high", "b_low", "b_high")
+
+
+def _linked(x: np.ndarray, y: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``x`` and ``y`` (unit rows) of the pairs with at least this cosine in double precision."""
+    # Single precision is off by far less than a thousandth; what it leaves is looked at again.
+    i, j = np.nonzero(x.astype(np.float32) @ y.astype(np.float32).T >= least_cosine - 1e-3)
+    if len(i) > len(x) * len(y) // 64:
+        return np.nonzero(x @ y.T >= least_cosine)
+    near = np.einsum("ij,ij->i", x[i], y[j]) >= least_cosine
+    return i[near], j[near]
 
 
 def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
@@ -90,23 +88,23 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     axes = np.pad(axes, ((0, 0), (0, LEADING - axes.shape[1])))
     epsilon = float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        r = rows.iloc[0]
-        x, y = (np.frombuffer(r[d]).reshape(len(r[i]), -1) for d, i in (("a_data", "a_ids"), ("b_data", "b_ids")))
-        near = x @ y.T >= least_cosine
-        if r.a == r.b:
-            np.fill_diagonal(near, False)
-            ids, links, (i, j) = r.a_ids, near @ r.a_copies, np.nonzero(near)
-        else:
-            ids, links, (i, j) = np.concatenate([r.a_ids, r.b_ids]), np.concatenate([near @ r.b_copies, r.a_copies @ near]), np.nonzero(near)
-            j = j + len(x)
-        linked = np.flatnonzero(links)
-        return pd.DataFrame({"vec_id": ids[linked], "links": links[linked], "root": ids[roots(len(ids), i, j)[linked]]})
-
-    blocks = _blocks(distinct, axes, epsilon)
-    side = lambda s: blocks.select(F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("ids", "copies", "data")])
-    pairs = _near_pairs(blocks, epsilon).join(side("a"), "a").join(side("b"), "b")
-    found = materialize(pairs.groupBy("a", "b").applyInPandas(compare, "vec_id long, links long, root long"), "vector-links")
+    kind = "f4" if "float" in dict(vectors.dtypes)["embedding"] else "f8"
+
+    def compare(batches):
+        for r in (r for b in batches for r in b.itertuples()):
+            x, y = (unit_rows(np.frombuffer(d, kind).reshape(len(i), -1)) for d, i in ((r.a_data, r.a_ids), (r.b_data, r.b_ids)))
+            i, j = _linked(x, y, least_cosine)
+            ids, copies = r.a_ids, r.a_copies
+            if r.a_node == r.b_node:
+                i, j = i[i < j], j[i < j]
+            else:
+                ids, copies, j = np.concatenate([ids, r.b_ids]), np.concatenate([copies, r.b_copies]), j + len(x)
+            links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+            linked = np.flatnonzero(links)
+            yield pd.DataFrame({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[roots(len(ids), i, j)[linked]]})
+
+    pairs = _near_pairs(_blocks(distinct, axes, epsilon), epsilon)
+    found = materialize(pairs.mapInPandas(compare, "vec_id long, links long, root long"), "vector-links")
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     of_distinct = (distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
                    .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component_id", "vec_id").alias("part")))

@@ -3,7 +3,7 @@
 import numpy as np
 
 from driftline.llm.nearest import nearest_vectors
-from driftline.llm.vector_dedup import linked_vectors
+from driftline.llm.vector_dedup import LEADING, _near_pairs, linked_vectors
 
 
 def made_up(spark):
@@ -45,3 +45,10 @@ def test_nearest_vectors_are_found(spark):
         assert all(abs(cosine[i] - s) < 1e-12 for _, i, s in rows)
         hits += sum(s >= np.sort(cosine)[-5] - 1e-12 for *_, s in rows)
     assert hits >= 0.9 * 5 * len(range(0, len(x), 10))
+
+
+def test_blocks_meet_without_a_shuffle(spark):
+    blocks = spark.createDataFrame([(i, b"", [i / 10] * LEADING, [i / 10] * LEADING) for i in range(6)], "node long, data binary, low array<double>, high array<double>")
+    pairs = _near_pairs(blocks, 0.3)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a_node, r.b_node) for r in pairs.collect()) == [(a, b) for a in range(6) for b in (a, a + 1) if b < 6]
