@@ -7,6 +7,7 @@ edges, so the test stays inside Spark's generated code.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +66,12 @@ def _walk(lon: Column, lat: Column, ring: Column) -> Column:
         return F.when(straddles & (lon < x_cross), ~acc).otherwise(acc)
 
     return F.aggregate(F.sequence(F.lit(1), n - 1), F.lit(False), step)
+
+
+def points_in_ring(lon: np.ndarray, lat: np.ndarray, ring_lon: np.ndarray, ring_lat: np.ndarray) -> np.ndarray:
+    """The test of :func:`inside_ring` for many points and one closed ring, as arrays."""
+    inside = np.zeros(len(lon), bool)
+    for ax, ay, bx, by in zip(ring_lon[:-1], ring_lat[:-1], ring_lon[1:], ring_lat[1:], strict=True):
+        if ay != by:
+            inside ^= ((ay > lat) != (by > lat)) & (lon < (bx - ax) * (lat - ay) / (by - ay) + ax)
+    return inside

@@ -1,35 +1,56 @@
 """An index of areas by grid cells, so that a point meets only the areas near it.
 
-An area is entered at the level whose cells are at least as wide as the area itself: it then touches
-four cells at most, however large it is. A point looks up its one cell on each level in use.
+An area is entered once, in the cell of its lowest corner, at the level whose cells are at least four
+times as wide as the area. A point looks up its own cell on each level in use and, near the lower edges
+of a cell, those before it. Points and areas of a cell meet in one group; crowded cells are divided.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SMALLEST, LARGEST = -24, 10
+from driftline.operators.materialize import materialize
+
+#: Levels are powers of two of a degree, this far apart.
+STEP, SMALLEST, LARGEST = 3, -24, 999
+#: Points that meet the areas of a cell in one group.
+CROWD = 500_000
+CELL = ["_level", "_x", "_y"]
 
 
 def _cell(value: Column, level: Column) -> Column:
-    return F.floor(value / F.pow(F.lit(2.0), level))
+    return F.floor(value / F.pow(F.lit(2.0), level + 2))
 
 
-def join_nearby(points: DataFrame, areas: DataFrame, lon: str, lat: str, bounds: str, condition: Column) -> DataFrame:
-    """``points`` joined to the ``areas`` whose ``bounds`` share a cell with them, where ``condition`` holds.
+def meet_nearby(points: DataFrame, areas: DataFrame, lon: str, lat: str, bounds: str, apart: str, together: str,
+                combine: Callable, schema: str) -> DataFrame:
+    """What ``combine`` makes of groups of ``points`` and the ``areas`` near them, both as pandas tables.
 
-    ``bounds`` is a struct of min_lon, max_lon, min_lat and max_lat. Levels are powers of two of a degree.
+    ``bounds`` is a struct of min_lon, max_lon, min_lat and max_lat. Each area meets all points within its
+    bounds, each of them once, in one group or several. Points that agree in both columns ``apart`` and
+    ``together`` are always in the same group; those that agree in ``apart`` alone are, unless they are too many.
     """
     b = F.col(bounds)
     width = F.greatest(b["max_lon"] - b["min_lon"], b["max_lat"] - b["min_lat"])
-    level = F.greatest(F.lit(SMALLEST), F.least(F.lit(LARGEST), F.coalesce(F.ceil(F.log2(width)), F.lit(SMALLEST)))).cast("int")
-    placed = areas.withColumn("_level", level)
-    for axis, name in (("lon", "_x"), ("lat", "_y")):
-        placed = placed.withColumn(name, F.explode(F.sequence(_cell(b["min_" + axis], F.col("_level")), _cell(b["max_" + axis], F.col("_level")))))
+    level = F.coalesce(F.ceil(F.log2(width) / STEP) * STEP, F.lit(SMALLEST))
+    placed = areas.withColumn("_level", F.greatest(F.lit(SMALLEST), F.least(F.lit(LARGEST), level)).cast("int"))
+    placed = placed.withColumns({"_x": _cell(b["min_lon"], F.col("_level")), "_y": _cell(b["min_lat"], F.col("_level"))}).drop(bounds)
     levels = sorted(r[0] for r in placed.select("_level").distinct().collect())
-    if not levels:
-        return points.join(areas, F.lit(False))
-    looked_up = points.withColumn("_level", F.explode(F.array(*map(F.lit, levels))))
-    looked_up = looked_up.withColumns({"_x": _cell(F.col(lon), F.col("_level")), "_y": _cell(F.col(lat), F.col("_level"))})
-    return looked_up.join(placed, ["_level", "_x", "_y"]).where(condition).drop("_level", "_x", "_y")
+    looked_up = points.withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+    for value, name in ((F.col(lon), "_x"), (F.col(lat), "_y")):
+        reach = F.pow(F.lit(2.0), F.col("_level")) * 1.001
+        cells = F.array(_cell(value, F.col("_level")), _cell(value - reach, F.col("_level")))
+        looked_up = looked_up.withColumn(name, F.explode(F.array_distinct(cells)))
+
+    used = looked_up.join(placed.select(*CELL).distinct(), CELL, "left_semi")
+    parts = F.ceil(F.count(F.lit(1)) / CROWD)
+    crowds = used.groupBy(*CELL).agg(parts.alias("_parts"), F.ceil(parts / F.approx_count_distinct(apart)).alias("_shares"))
+    crowds = materialize(crowds, "crowded_cells")
+    share = F.pmod(F.xxhash64(together), F.col("_shares"))
+    left = looked_up.join(crowds, CELL).withColumn("_part", F.pmod(F.xxhash64(F.col(apart), share), F.col("_parts")))
+    right = placed.join(crowds, CELL).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    left, right = (side.drop("_parts", "_shares").groupBy(*CELL, "_part") for side in (left, right))
+    return left.cogroup(right).applyInPandas(combine, schema)

@@ -3,19 +3,20 @@ ENTERING/LEAVING transitions and their dashboard tiles."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.functions.geo import inside_ring, outer_ring, ring_bounds
-from driftline.functions.time import utc_floor
+from driftline.functions.geo import inside_ring, outer_ring, points_in_ring, ring_bounds
 from driftline.operators import telemetry as tm
-from driftline.operators.grid import join_nearby
+from driftline.operators.grid import meet_nearby
 from driftline.operators.materialize import materialize
 from driftline.operators.sequence import lag_in_key
 from driftline.operators.tables import apply_changes, latest_row_by_key
 from driftline.plans import fleet
 from driftline.plans.drivers import text_tile
-from driftline.session import new_work_dir
+from driftline.session import new_work_dir, ship_package
 from driftline.sources.tables import read_table
 
 SHIPMENT_COLUMNS = ["shipment_id", "vehicle_id", "target_wkt", "create_ts", "update_ts"]
@@ -137,23 +138,51 @@ def shipment_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return first_arrivals(shipment_current(spark, root), tm.refined_rows(fleet.decoded(spark, root)))
 
 
+def _traffic(points: pd.DataFrame, areas: pd.DataFrame) -> pd.DataFrame:
+    """Positions, vehicles and own vehicles of each area and hour, for the points of one group."""
+    points = points.sort_values("longitude")
+    lon, lat, vehicle, known = (points[c].to_numpy() for c in ("longitude", "latitude", "vehicle", "known"))
+    hours, hour = np.unique(points.hour.to_numpy(), return_inverse=True)
+    visit = points.groupby(["hour", "vehicle", "known"]).ngroup().to_numpy()
+    last = np.zeros(len(points), np.int64)
+    count = lambda at: np.bincount(hour[at], minlength=len(hours))
+    found = []
+    for a in areas.itertuples():
+        low, high = np.searchsorted(lon, a.ring_lon.min()), np.searchsorted(lon, a.ring_lon.max(), "right")
+        at = low + np.flatnonzero((lat[low:high] >= a.ring_lat.min()) & (lat[low:high] <= a.ring_lat.max()))
+        at = at[points_in_ring(lon[at], lat[at], a.ring_lon, a.ring_lat)]
+        # Of the positions of a vehicle in one hour, the one written last stands for the vehicle.
+        last[visit[at]] = at
+        once = at[(last[visit[at]] == at) & known[at]]
+        own = count(once[vehicle[once] == a.own]) if a.owned else np.zeros(len(hours), np.int64)
+        n = count(at)
+        busy = np.flatnonzero(n)
+        found.append((np.full(len(busy), a.shipment_id), hours[busy], n[busy], count(once)[busy], own[busy]))
+    columns = ["shipment_id", "hour", "positions", "vehicles", "own"]
+    return pd.DataFrame({c: np.concatenate(v) for c, v in zip(columns, zip(*found, strict=True), strict=True)} if found else {c: [] for c in columns})
+
+
 def area_traffic(shipments: DataFrame, positions: DataFrame) -> DataFrame:
-    """Positions inside the polygon of each of the ``shipments``, by hour: their number, and the vehicles they come from."""
-    areas = with_rings(shipments).where(F.col("ring").isNotNull()).select(
-        "shipment_id", F.col("vehicle_id").alias("own"), "ring", ring_bounds(F.col("ring")).alias("bounds"))
+    """Positions inside the polygon of each of the ``shipments``, by hour: their number, and the vehicles they come from.
+
+    A position may lie in many polygons, so such pairs are counted where points and polygons meet and are never written as rows.
+    """
+    ship_package(positions.sparkSession)
+    ring = F.col("ring")
+    areas = with_rings(shipments).where(ring.isNotNull()).select(
+        "shipment_id", F.coalesce("vehicle_id", F.lit(0)).alias("own"), F.col("vehicle_id").isNotNull().alias("owned"),
+        F.transform(ring, lambda v: v["lon"]).alias("ring_lon"), F.transform(ring, lambda v: v["lat"]).alias("ring_lat"), ring_bounds(ring).alias("bounds"))
     located = positions.where(F.col("event_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "vehicle_id", utc_floor(F.col("event_time"), 3600).alias("hour_start"), "latitude", "longitude")
-    within = inside_ring(F.col("longitude"), F.col("latitude"), F.col("ring"), F.col("bounds"))
-    inside = join_nearby(located, areas, "longitude", "latitude", "bounds", within)
-    # Counting per vehicle first leaves few rows, even of a vehicle that stands in an area all day.
-    visits = inside.groupBy("shipment_id", "hour_start", "vehicle_id", "own").agg(F.count(F.lit(1)).alias("n"))
-    return visits.groupBy("shipment_id", "hour_start").agg(
-        F.sum("n").alias("positions"), F.count("vehicle_id").alias("vehicles"),
-        F.bool_or(F.coalesce(F.col("vehicle_id") == F.col("own"), F.lit(False))).alias("own_vehicle"))
+        F.coalesce("vehicle_id", F.lit(0)).alias("vehicle"), F.col("vehicle_id").isNotNull().alias("known"),
+        F.floor(F.unix_seconds("event_time") / 3600).alias("hour"), "latitude", "longitude")
+    traffic = meet_nearby(located, areas, "longitude", "latitude", "bounds", "hour", "vehicle", _traffic,
+                          "shipment_id long, hour long, positions long, vehicles long, own long")
+    return traffic.groupBy("shipment_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")).agg(
+        F.sum("positions").alias("positions"), F.sum("vehicles").alias("vehicles"), (F.sum("own") > 0).alias("own_vehicle"))
 
 
 def destination_traffic(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """How busy each current shipment's destination is, hour by hour. Shipments without a valid polygon are written to ``path``."""
     shipments = materialize(shipment_current(spark, root), "current_shipments")
     with_rings(shipments).where(F.col("ring").isNull()).drop("ring").write.mode("append").parquet(path or new_work_dir(spark, "invalid_destinations"))
-    return area_traffic(shipments, fleet.refined(spark, root))
+    return area_traffic(shipments, materialize(fleet.refined(spark, root).select("vehicle_id", "event_time", "latitude", "longitude"), "positions"))
