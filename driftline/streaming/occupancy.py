@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from driftline.operators import telemetry as tm
 from driftline.session import ship_package
+from driftline.streaming.state_helpers import place_and_status, rows_after
 
 UPDATES = "vehicle_id long, hour_start timestamp, before string, status string"
 SEEN = "micros long, topic string, partition int, offset long, line int, status string"
+HOUR = 3_600_000_000
 COUNTS = ["inside", "outside", "entered", "departed"]
 
 
@@ -29,20 +32,16 @@ class FenceStatusTable(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         last = tuple(self.last.get()) if self.last.exists() else None
-        arrived = sorted(tuple(r) for b in rows for r in b[[c.split()[0] for c in SEEN.split(", ")]].itertuples(index=False))
-        updates = []
-        for row in arrived:
-            if last is not None and row[:-1] <= last[:-1]:
-                continue
-            hour, before = row[0] // 3_600_000_000, last and last[-1]
-            # An unchanged status is told once an hour, so that the counts reach up to the last row.
-            if before != row[-1] or hour != last[0] // 3_600_000_000:
-                updates.append((key[0], pd.Timestamp(hour * 3600, unit="s"), before, row[-1]))
-            last = row
-        if last is not None:
-            self.last.update(tuple(int(v) if i in (0, 2, 3, 4) else v for i, v in enumerate(last)))
-        if updates:
-            yield pd.DataFrame(updates, columns=["vehicle_id", "hour_start", "before", "status"])
+        arrived = rows_after([b for b in rows if len(b)], last and last[:-1])
+        if not len(arrived):
+            return
+        self.last.update(place_and_status(arrived))
+        status, hour = arrived["status"].to_numpy(), arrived["micros"].to_numpy() // HOUR
+        before = np.concatenate(([last and last[-1]], status[:-1]))
+        # An unchanged status is told once an hour, so that the counts reach up to the last row.
+        told = (before != status) | (np.diff(hour, prepend=last[0] // HOUR if last else hour[0]) != 0)
+        if told.any():
+            yield pd.DataFrame({"vehicle_id": key[0], "hour_start": pd.to_datetime(hour[told] * 3600, unit="s"), "before": before[told], "status": status[told]})
 
     def close(self) -> None:
         pass

@@ -66,3 +66,8 @@ def test_refined_plus_rejected_equal_all_lines(spark, sf001):
 def test_unsafe_only_is_case_sensitive(spark):
     df = spark.createDataFrame([("Normal",), ("normal",), (None,), ("Overspeed",)], "event_type string")
     assert sorted(r.event_type for r in tm.unsafe_only(df).collect()) == ["Overspeed", "normal"]
+
+
+def test_an_object_is_parsed_once(spark):
+    decoded = tm.decode_feed_a(records(spark, [("vehicle_tracking_sysA", 0, 1, "7", "{}")]))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
