@@ -137,14 +137,12 @@ class Vocabulary:
                 else:
                     j += 1
 
-    def _paths(self, text: str, before: int, fits: Recent) -> tuple[list[int], list[int]]:
+    def _paths(self, text: str, before: int) -> tuple[list[int], list[int]]:
         """For each end position: length and id of the last piece on the best path. A character without a piece has a negative id."""
-        n, tree, merges = len(text), self.tree, self.merges
+        n, tree = len(text), self.tree
         size, ids, total = [0] * (n + 1), [before] * (n + 1), [0.0] * (n + 1)
         for at in range(n):
-            if at and not size[at]:
-                continue
-            last, below, end = ids[at], tree, at
+            below, end = tree, at
             while below and end < n:
                 below, piece = below.get(text[end], (None, None))
                 end += 1
@@ -152,27 +150,56 @@ class Vocabulary:
                     if end > at + 1:
                         continue
                     piece = -1 - ord(text[at])
-                if merges:
-                    if not size[end]:
-                        fit = last < 0 or piece < 0 or fits[last << 32 | piece]
-                        if fit is None:
-                            fit = self.may_follow(last, piece)
-                            fits.add(last << 32 | piece, fit)
-                        if fit:
-                            size[end], ids[end] = end - at, piece
-                else:
-                    score = total[at] + (self.scores[piece] if piece >= 0 else self.lowest)
-                    if not size[end] or score > total[end]:
-                        size[end], ids[end], total[end] = end - at, piece, score
+                score = total[at] + (self.scores[piece] if piece >= 0 else self.lowest)
+                if not size[end] or score > total[end]:
+                    size[end], ids[end], total[end] = end - at, piece, score
         return size, ids
 
+    def _merged_paths(self, text: str, before: int, fits: Recent, last: bool) -> tuple[list[int], list[int]]:
+        """As ``_paths``, for pieces built by merges.
+
+        Each position has one path at most, so the order of the search is free. It goes on from the longest piece
+        first and, in the ``last`` part of a text, ends as soon as it has come to the end.
+        """
+        n, tree = len(text), self.tree
+        size, ids = [0] * (n + 1), [before] * (n + 1)
+        at, steps = 0, []
+        while True:
+            below, end = tree, at
+            while below and end < n:
+                below, piece = below.get(text[end], (None, None))
+                end += 1
+                if piece is not None:
+                    steps.append((at, end, piece))
+                elif end == at + 1:
+                    steps.append((at, end, -1 - ord(text[at])))
+            while steps:
+                at, end, piece = steps.pop()
+                if size[end]:
+                    continue
+                left = ids[at]
+                if left >= 0 and piece >= 0:
+                    fit = fits[left << 32 | piece]
+                    if fit is None:
+                        fit = self.may_follow(left, piece)
+                        fits.add(left << 32 | piece, fit)
+                    if not fit:
+                        continue
+                size[end], ids[end] = end - at, piece
+                break
+            else:
+                return size, ids
+            if end == n and last:
+                return size, ids
+            at = end
+
     def search(self, text: str, fits: Recent) -> list[int]:
         """Ids of ``text`` on the best path, looking at a few times the longest piece's length at once."""
         done, start, before, window = [], 0, -1, 8 * self.longest
         while start < len(text):
-            part = text[start : start + window]
-            size, ids = self._paths(part, before, fits)
-            ends = {len(part)} if start + window >= len(text) else {i for i in range(len(part) - self.longest + 1, len(part) + 1) if size[i]}
+            part, last = text[start : start + window], start + window >= len(text)
+            size, ids = self._merged_paths(part, before, fits, last) if self.merges else self._paths(part, before)
+            ends = {len(part)} if last else {i for i in range(len(part) - self.longest + 1, len(part) + 1) if size[i]}
             while len(ends) > 1:  # go back on the surviving paths until they meet
                 furthest = max(ends)
                 ends.remove(furthest)
@@ -210,7 +237,10 @@ class Vocabulary:
         """Ids of a word, searched for unless it was met lately."""
         ids = words[w]
         if ids is None:
-            ids = tuple(i for p in self.search(w, fits) for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p))))
+            ids = self.search(w, fits)
+            if min(ids) < 0:
+                ids = [i for p in ids for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p)))]
+            ids = tuple(ids)
             if len(w) <= 64:
                 words.add(w, ids)
         return ids

@@ -5,7 +5,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
-from driftline.llm.pieces import Vocabulary, default_model, piece_ids, text_of
+from driftline.llm.pieces import Recent, Vocabulary, default_model, piece_ids, text_of
 
 ODD = ["", " ", "  a  b ", "日本語 テキスト 😀😀", "a\x00b\r\n\tc", "x" * 3000, "ab" * 2000 + " " * 50, "Hello   world" * 300, "<s> </s>"]
 
@@ -32,3 +32,12 @@ def test_log_probabilities_take_the_largest_sum():
         ids = vocabulary.encode(text)
         assert "".join(pieces[i] for i in ids) == full
         assert abs(sum(scores[i] for i in ids) - best[len(full)]) < 1e-9
+
+
+def test_search_by_merges_compares_few_pairs_of_pieces():
+    vocabulary, pairs = Vocabulary.load(), Recent(10_000)
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    text = "incomprehensibilities"
+    ids = vocabulary.search("▁" + text, pairs)
+    assert ids == library.encode(text)
+    assert len(pairs) <= 3 * len(ids)
