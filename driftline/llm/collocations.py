@@ -13,6 +13,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,18 +55,19 @@ def phrase_runs(docs: DataFrame, lengths: Sequence[int], words: KeyFilter | None
             ids, trie = langs[lang]
             phrases, counts = trie.spill(ids.names, keep)
             if len(phrases):
-                yield pd.DataFrame({"lang": lang, "phrase": b"\n".join(phrases.tolist()).decode(errors="replace").split("\n"), "n": counts})
+                yield pd.DataFrame({"lang": lang, "phrase": phrases.astype(pd.ArrowDtype(pa.string())), "n": counts})
 
         for b in by_size(batches, 5_000_000):
             for lang, texts in b.groupby("lang").text:
                 data = "\n".join(texts).encode().translate(PLAIN).replace(b"\n", b" \n ")
-                found = list(filter(None, data.split(b" ")))
+                found = pc.split_pattern(pa.array([data]), b" ").flatten()
+                found = found.filter(pc.greater(pc.binary_length(found), 0))
                 for at in range(0, len(found), STEP):
                     part = found[at : at + STEP + LONGEST - 1]
                     if lang not in langs:
                         langs[lang] = WordIds(lang, words), PhraseTrie(max(lengths))
                     ids, trie = langs[lang]
-                    tokens = np.fromiter(map(ids.__getitem__, part), np.int64, len(part))
+                    tokens = _numbered(part, ids)
                     _count(trie, tokens, STEP, lengths, None if pairs is None else _held(pairs, ids, tokens))
                     if len(ids.names) > MOST_WORDS or sum(i.characters for i, _ in langs.values()) > WORD_BYTES:
                         yield from run(lang)
@@ -79,6 +82,12 @@ def phrase_runs(docs: DataFrame, lengths: Sequence[int], words: KeyFilter | None
     return known.mapInPandas(count, "lang string, phrase string, n long")
 
 
+def _numbered(words: pa.Array, ids: WordIds) -> np.ndarray:
+    """The ids of ``words``. Each different word is looked up once."""
+    words = words.dictionary_encode()
+    return np.fromiter(map(ids.__getitem__, words.dictionary.to_pylist()), np.int64)[words.indices.to_numpy()]
+
+
 def _held(pairs: KeyFilter, ids: WordIds, tokens: np.ndarray) -> np.ndarray:
     hashes = np.array(ids.hashes, np.uint64)[tokens]
     return pairs.may_hold(_pair_keys(hashes[:-1], hashes[1:]))

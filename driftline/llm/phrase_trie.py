@@ -13,6 +13,9 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from .key_filter import KeyFilter
@@ -84,7 +87,7 @@ class PhraseTrie:
             else:
                 self._add(child, rest[a:b] >> REST_BITS - ID_BITS, rest[a:b] << ID_BITS & REST, further - 1)
 
-    def spill(self, names: list[bytes], keep: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def spill(self, names: list[bytes], keep: int = 0) -> tuple[pd.arrays.ArrowExtensionArray, np.ndarray]:
         """Remove single words and the largest containers until ``keep`` phrases are left. Gives the removed ones with their counts, in order of the words."""
         leaves = sorted(_containers(self.top, []), key=lambda leaf: -len(leaf[0][leaf[1][-1]]))
         gone, paths = [], []
@@ -127,16 +130,17 @@ def _containers(node: dict, path: list[int]) -> Iterator[tuple[dict, list[int]]]
             yield from _containers(child, [*path, word])
 
 
-def _in_order(words: np.ndarray, counts: np.ndarray, names: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    used = np.unique(words)
-    known = np.array([names[i] for i in used.tolist()] + [None], object)[:-1]
-    rank = np.empty(len(known), np.int64)
-    rank[np.array(sorted(range(len(known)), key=known.__getitem__), np.int64)] = np.arange(len(known))
-    at = np.searchsorted(used, words)
-    order = np.lexsort(rank[at].T[::-1])
+def _in_order(words: np.ndarray, counts: np.ndarray, names: list[bytes]) -> tuple[pd.arrays.ArrowExtensionArray, np.ndarray]:
+    used = np.flatnonzero(np.bincount(words.ravel(), minlength=1))
+    known = pa.array([names[i] for i in used.tolist()], pa.binary())
+    by_name = pc.sort_indices(known).to_numpy()
+    known, rank = known.take(pa.array(by_name)), np.zeros(used.max(initial=0) + 1, np.int64)
+    rank[used[by_name]] = np.arange(len(used))
+    at = rank[words]
+    order = np.lexsort(at.T[::-1])
     at = at[order]
-    further = np.array([b" " + n if n else b"" for n in known] + [None], object)[:-1]
-    phrases = known[at[:, 0]]
+    phrases = known.take(pa.array(at[:, 0]))
+    further = pa.array([b" " + n if n else b"" for n in known.to_pylist()], pa.binary())
     for column in at.T[1:]:
-        phrases = phrases + further[column]
-    return phrases, counts[order]
+        phrases = pc.binary_join_element_wise(phrases, further.take(pa.array(column)), b"")
+    return pd.arrays.ArrowExtensionArray(phrases), counts[order]

@@ -91,5 +91,22 @@ def test_trie_bursts_and_spills_without_losing_counts():
     assert got == expected and trie.entries == 0
 
 
+def test_repeated_words_are_looked_up_once():
+    import pyarrow as pa
+
+    from driftline.llm.phrase_trie import WordIds
+
+    looked_up = []
+
+    class Ids(WordIds):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    words = [b"to", b"be", b"\n", b"not", b"to", b"be", b"\n"]
+    assert module._numbered(pa.array(words), Ids("en")).tolist() == [2, 3, 1, 4, 2, 3, 1]
+    assert looked_up == [b"to", b"be", b"\n", b"not"]
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
