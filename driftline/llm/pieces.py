@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,15 @@ from driftline.session import ship_package
 from driftline.sources.tables import read_table
 
 from .blocks import by_size
+from .word_pieces import WordPieces
 
 SPACE = "▁"
-#: How many words and pairs of pieces a Python worker remembers at least; twice as many at most.
-CACHED_WORDS, CACHED_PAIRS = 100_000, 200_000
+#: Longer words are searched alone, part by part.
+LONGEST_WORD = 64
+#: How many pairs of pieces a Python worker remembers at least for such words; twice as many at most.
+CACHED_PAIRS = 100_000
+#: Characters of text that are encoded at once.
+CHARS = 4_000_000
 NEVER = float("-inf")
 
 
@@ -53,8 +60,8 @@ class Recent(dict):
         self[key] = value
 
 
-#: By vocabulary: ids of words met before, and which pieces may follow each other.
-_seen: dict[int, tuple[Recent, Recent]] = {}
+#: By vocabulary: the search for many words, and which pieces may follow each other in longer ones.
+_seen: dict[int, tuple[WordPieces, Recent]] = {}
 
 
 def default_model() -> str:
@@ -80,7 +87,6 @@ class Vocabulary:
         # No piece goes on past a space or a line break that follows other text, so all paths meet there.
         inside = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
         self.words = re.compile(r"(?s).+" if inside else rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-        self.neighbours = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
         self.key = hash((tuple(pieces.items()), tuple(scores), merges))
 
     @classmethod
@@ -218,32 +224,38 @@ class Vocabulary:
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a text; none for a null or empty one."""
-        if not text:
-            return []
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Piece ids of each text. Each different word is searched for once."""
+        split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        ids, starts, sizes = self._pieces_of(words.dictionary.to_pylist())
+        which = words.indices.to_numpy()
+        n = sizes[which]
+        ends = np.append(0, np.cumsum(n))
+        ids = ids[np.repeat(starts[which] - ends[:-1], n) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(w) for w in split], dtype=np.int64)])[:-1]
+
+    def _pieces_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all ``words`` in one array, where those of each word start, and their number."""
         if self.key not in _seen:
-            _seen[self.key] = Recent(CACHED_WORDS), Recent(CACHED_PAIRS)
-        (words, fits), out = _seen[self.key], []
-        for w in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            ids = words[w]
-            if ids is None and len(w) > 1 and w[-2:] not in self.neighbours:
-                # No piece holds the last two characters, so all paths meet between them: a word is known with any sign behind it.
-                ids = self._known(w[:-1], words, fits) + self._known(w[-1], words, fits)
-            elif ids is None:
-                ids = self._known(w, words, fits)
-            out.extend(ids)
-        return out
-
-    def _known(self, w: str, words: Recent, fits: Recent) -> tuple[int, ...]:
-        """Ids of a word, searched for unless it was met lately."""
-        ids = words[w]
-        if ids is None:
-            ids = self.search(w, fits)
-            if min(ids) < 0:
-                ids = [i for p in ids for i in ((p,) if p >= 0 else self._spelled(chr(-1 - p)))]
-            ids = tuple(ids)
-            if len(w) <= 64:
-                words.add(w, ids)
-        return ids
+            _seen[self.key] = WordPieces(self.pieces, self.may_follow), Recent(CACHED_PAIRS)
+        together, fits = _seen[self.key]
+        short = np.fromiter(map(len, words), np.int64, len(words)) <= (LONGEST_WORD if self.merges else 0)
+        ids, chars, sizes = together.search(list(compress(words, short.tolist())))
+        ids = np.where(ids == together.foreign, -1 - chars, ids)
+        alone = [self.search(w, fits) for w in compress(words, (~short).tolist())]
+        ids = np.concatenate([ids, *[np.array(a, np.int64) for a in alone]])
+        ends = np.cumsum(np.concatenate([sizes, np.array([len(a) for a in alone], np.int64)]))
+        foreign = np.flatnonzero(ids < 0)
+        if len(foreign):  # characters without a piece are spelled, which may take several ids
+            spelled, n = [self._spelled(chr(-1 - i)) for i in ids[foreign].tolist()], np.ones(len(ids), np.int64)
+            n[foreign] = [len(s) for s in spelled]
+            ids, ends = np.repeat(ids, n), np.cumsum(n)[ends - 1]
+            ids[ids < 0] = list(chain.from_iterable(spelled))
+        bounds, place = np.append(0, ends), np.argsort(np.argsort(~short, kind="stable"))
+        return ids.astype(np.int32), bounds[place], np.diff(bounds)[place]
 
     def _spelled(self, char: str) -> list[int]:
         return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [self.unknown]
@@ -264,7 +276,8 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(vocabulary.encode(t), np.int32) for t in texts], dtype=object)
+        parts = by_size([pd.DataFrame({"text": texts.fillna("")})], CHARS)
+        return pd.Series([i for part in parts for i in vocabulary.encode_all(part.text)], dtype=object)
 
     return encode.asNondeterministic()(text)  # else Spark encodes again for every use of the ids
 
@@ -290,10 +303,10 @@ def encoded_documents(spark: SparkSession, root: str, model: str | None = None)
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         """Encode and decode in one step, so that the ids do not travel to Python again."""
         for texts in batches:
-            for part in by_size([pd.DataFrame({"text": texts.fillna("")})]):
-                ids = [vocabulary.encode(t) for t in part.text]
-                same = [b"".join(map(known.__getitem__, i))[1:] == t.replace(SPACE, " ").encode() for i, t in zip(ids, part.text, strict=True)]
-                yield pd.DataFrame({"ids": pd.Series([np.array(i, np.int32) for i in ids], dtype=object), "restored": same})
+            for part in by_size([pd.DataFrame({"text": texts.fillna("")})], CHARS):
+                ids = vocabulary.encode_all(part.text)
+                same = [b"".join(map(known.__getitem__, i.tolist()))[1:] == t.replace(SPACE, " ").encode() for i, t in zip(ids, part.text, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": same})
 
     docs = read_table(spark, root, "documents").select("doc_id", both.asNondeterministic()("text").alias("p"))
     return docs.select("doc_id", "p.ids", F.size("p.ids").alias("n_pieces"), "p.restored")

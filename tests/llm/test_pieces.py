@@ -5,6 +5,7 @@ import random
 import sentencepiece
 from pyspark.sql import functions as F
 
+from driftline.llm import pieces as module
 from driftline.llm.pieces import Recent, Vocabulary, default_model, piece_ids, text_of
 
 ODD = ["", " ", "  a  b ", "日本語 テキスト 😀😀", "a\x00b\r\n\tc", "x" * 3000, "ab" * 2000 + " " * 50, "Hello   world" * 300, "<s> </s>"]
@@ -41,3 +42,22 @@ def test_search_by_merges_compares_few_pairs_of_pieces():
     ids = vocabulary.search("▁" + text, pairs)
     assert ids == library.encode(text)
     assert len(pairs) <= 3 * len(ids)
+
+
+def test_words_of_many_texts_are_searched_for_once_and_together(monkeypatch):
+    searched = []
+
+    class Noted(module.WordPieces):
+        def search(self, words):
+            searched.append(words)
+            return super().search(words)
+
+    monkeypatch.setattr(module, "WordPieces", Noted)
+    monkeypatch.setattr(module, "_seen", {})
+    library, rng = sentencepiece.SentencePieceProcessor(model_file=default_model()), random.Random(1)
+    signs = [*"etaoin,.%é \n", "日", "😀", "\u0f3c", "\u2fd5"]
+    texts = [None, *ODD, *("".join(rng.choices(signs, k=rng.randint(0, 300))) for _ in range(200)), "to be or not to be", "to be"]
+    ids = Vocabulary.load().encode_all(texts)
+    assert [i.tolist() for i in ids] == [library.encode(t or "") for t in texts]
+    assert len(searched) == 1
+    assert len(searched[0]) == len(set(searched[0]))
